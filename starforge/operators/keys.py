@@ -5,7 +5,7 @@ leaves gaps. Instead rows are grouped into buckets by an order-preserving
 function of the order columns: the leading columns as they are, and the
 last (an integer position) divided by a fixed width. Because positions are
 unique, a bucket never holds more than `width` rows, which bounds every
-task. Each bucket is numbered by row_number() in its own task, and a running
+task however the data is skewed. Each bucket is numbered by row_number() in its own task, and a running
 sum over the small table of bucket sizes gives each bucket's offset.
 """
 
@@ -14,9 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKET_WIDTH = 1 << 20
-
-
+# Rows per numbering task at most. At 10^11 rows this gives about three
+# million buckets, whose offsets table is still a small join side.
+DEFAULT_BUCKET_WIDTH = 1 << 15
 def surrogate_key(
     df: DataFrame,
     name: str,
@@ -41,7 +41,8 @@ def surrogate_key(
     # the join below instead of being computed twice.
     sizes = ranked.groupBy(*bucket_cols).agg(F.max("_rn").alias("_size"))
     # One row per non-empty bucket: positions are unique, so there are at
-    # most (position range / width) buckets per leading value.
+    # most (position range / width) buckets per leading value. The join
+    # below is not forced to broadcast; the planner checks the real size.
     running = Window.orderBy(*bucket_cols).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
         *bucket_cols, F.coalesce(F.sum("_size").over(running), F.lit(0)).alias("_offset")
@@ -52,7 +53,7 @@ def surrogate_key(
         one = F.col(c).eqNullSafe(F.col(f"_o{c}"))
         cond = one if cond is None else cond & one
     return (
-        ranked.join(F.broadcast(offsets), cond, "inner")
+        ranked.join(offsets, cond, "inner")
         .withColumn(name, (F.col("_offset") + F.col("_rn")).cast("bigint"))
         .drop("_bucket", "_rn", "_offset", *[f"_o{c}" for c in bucket_cols])
     )

@@ -31,7 +31,7 @@ from starforge.functions.cleanse import (
 )
 from starforge.functions.labels import normalize_channel, normalize_city, normalize_modality
 from starforge.operators.joins import enrich_with_defaults, surrogate_lookup
-from starforge.operators.keys import surrogate_key
+from starforge.operators.keys import DEFAULT_BUCKET_WIDTH, surrogate_key
 from starforge.operators.materialize import materialize
 from starforge.operators.quality import (
     Rule,
@@ -97,9 +97,9 @@ def judge_users(stg_users: DataFrame) -> DataFrame:
     return judge_with_dedup(df, rules, ["email_key"], "email_duplicate")
 
 
-def build_dim_user(judged_users: DataFrame) -> DataFrame:
+def build_dim_user(judged_users: DataFrame, width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
     accepted = judged_users.filter(F.col(REASON).isNull())
-    keyed = surrogate_key(accepted, "user_sk", ORDER)
+    keyed = surrogate_key(accepted, "user_sk", ORDER, width)
     return keyed.select(
         "user_sk",
         digits_or_null("source_id").alias("source_id"),
@@ -120,9 +120,9 @@ def judge_courses(stg_courses: DataFrame) -> DataFrame:
     return judge_with_dedup(df, rules, ["name_key"], "course_duplicate")
 
 
-def build_dim_course(judged_courses: DataFrame) -> DataFrame:
+def build_dim_course(judged_courses: DataFrame, width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
     accepted = judged_courses.filter(F.col(REASON).isNull())
-    keyed = surrogate_key(accepted, "course_sk", ORDER)
+    keyed = surrogate_key(accepted, "course_sk", ORDER, width)
     return keyed.select(
         "course_sk",
         digits_or_null("source_id").alias("source_id"),
@@ -152,11 +152,13 @@ def last_note_per_campaign(stg_notes: DataFrame) -> DataFrame:
     return dedup_keep_last(stg_notes, ["campaign_name"], ORDER, ["owner", "objective"])
 
 
-def build_dim_campaign(judged_campaigns: DataFrame, stg_notes: DataFrame) -> DataFrame:
+def build_dim_campaign(
+    judged_campaigns: DataFrame, stg_notes: DataFrame, width: int = DEFAULT_BUCKET_WIDTH
+) -> DataFrame:
     accepted = judged_campaigns.filter(F.col(REASON).isNull())
     notes = last_note_per_campaign(stg_notes)
     enriched = enrich_with_defaults(accepted, notes, "name_key", NOTE_DEFAULTS, "campaign_name")
-    keyed = surrogate_key(enriched, "campaign_sk", ORDER)
+    keyed = surrogate_key(enriched, "campaign_sk", ORDER, width)
     return keyed.select(
         "campaign_sk",
         digits_or_null("source_id").alias("source_id"),
@@ -189,17 +191,34 @@ def resolve_enrollment_keys(
 
 
 def enrollment_rules() -> list[Rule]:
-    """The fact rules before the duplicate check, in evaluation order."""
+    """The fact rules before the duplicate check, in evaluation order.
+
+    They read `enrolled_date` and `amount_value`, parsed once per line.
+    """
     return [
-        rule_valid_date("enrolled_on", "date_invalid"),
-        rule_positive("amount", "amount_invalid"),
+        rule_is_null("enrolled_date", "date_invalid"),
+        Rule("amount_invalid", ~F.coalesce(F.col("amount_value") > 0, F.lit(False))),
         rule_is_null("user_sk", "user_unknown"),
         rule_is_null("course_sk", "course_unknown"),
         rule_is_null("campaign_sk", "campaign_unknown"),
     ]
 
 
-def judge_resolved_enrollments(resolved: DataFrame, accepted_before: DataFrame | None = None) -> DataFrame:
+def with_parsed_enrollment(df: DataFrame) -> DataFrame:
+    """Add the parsed date and unrounded amount that the fact rules test."""
+    return df.withColumns(
+        {"enrolled_date": parse_date("enrolled_on"), "amount_value": parse_amount("amount")}
+    )
+
+
+def tag_enrollments(resolved: DataFrame) -> DataFrame:
+    """Resolved enrollment lines with parsed values and their first rule failure."""
+    return tag_failures(with_parsed_enrollment(resolved), enrollment_rules(), REASON)
+
+
+def judge_resolved_enrollments(
+    resolved: DataFrame, accepted_before: DataFrame | None = None, tagged: DataFrame | None = None
+) -> DataFrame:
     """Tag resolved enrollment lines with their first failure.
 
     Duplicates are judged on the grain (user, course, campaign, parsed
@@ -207,8 +226,8 @@ def judge_resolved_enrollments(resolved: DataFrame, accepted_before: DataFrame |
     already in the fact (from earlier loads); a line repeating one of them
     is a duplicate too.
     """
-    df = resolved.withColumn("enrolled_date", parse_date("enrolled_on"))
-    tagged = tag_failures(df, enrollment_rules(), REASON)
+    if tagged is None:
+        tagged = tag_enrollments(resolved)
     keys = ["user_sk", "course_sk", "campaign_sk", "enrolled_date"]
     if accepted_before is not None:
         # Grains already in the fact: a line repeating one is a duplicate.
@@ -241,9 +260,9 @@ def fact_rows(accepted: DataFrame) -> DataFrame:
     )
 
 
-def build_fact(judged_enrollments: DataFrame) -> DataFrame:
+def build_fact(judged_enrollments: DataFrame, width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
     accepted = judged_enrollments.filter(F.col(REASON).isNull())
-    keyed = surrogate_key(fact_rows(accepted), "enrollment_sk", ORDER)
+    keyed = surrogate_key(fact_rows(accepted), "enrollment_sk", ORDER, width)
     return keyed.select(*FACT_COLUMNS)
 
 
@@ -258,14 +277,16 @@ def rejects_of(judged: DataFrame, source_table: str, rejected_at: Column) -> Dat
     return audit_stamp(rejected, source_table, rejected_at)
 
 
-def build_reject_log(parts: dict[str, DataFrame], rejected_at: Column) -> DataFrame:
+def build_reject_log(
+    parts: dict[str, DataFrame], rejected_at: Column, width: int = DEFAULT_BUCKET_WIDTH
+) -> DataFrame:
     """Union the rejects in table order and number them 1..N by (table, load_seq)."""
     union = None
     for table in REJECT_SOURCES:
         if table in parts:
             part = rejects_of(parts[table], table, rejected_at)
             union = part if union is None else union.unionByName(part)
-    keyed = surrogate_key(union, "reject_id", ["_stage", ORDER])
+    keyed = surrogate_key(union, "reject_id", ["_stage", ORDER], width)
     return keyed.select(*REJECT_COLUMNS)
 
 
@@ -283,49 +304,77 @@ class Warehouse:
     rejected_at: Column = field(default_factory=run_timestamp)
     # Write each intermediate table once and read it back (see materialize).
     cut_lineage: bool = True
+    # Optional per-table surrogate-key bucket widths (rows per numbering task).
+    widths: dict = field(default_factory=dict)
 
     def _keep(self, df: DataFrame, name: str) -> DataFrame:
         return materialize(df, name) if self.cut_lineage else df
 
+    # The dimension judges are cheap next to the enrollment build, so they
+    # stay lazy: the dimension and the reject log each derive them.
     @cached_property
     def judged_users(self) -> DataFrame:
-        return self._keep(judge_users(self.staging["stg_users"]), "judged_users")
+        return judge_users(self.staging["stg_users"])
 
     @cached_property
     def judged_courses(self) -> DataFrame:
-        return self._keep(judge_courses(self.staging["stg_courses"]), "judged_courses")
+        return judge_courses(self.staging["stg_courses"])
 
     @cached_property
     def judged_campaigns(self) -> DataFrame:
-        return self._keep(judge_campaigns(self.staging["stg_campaigns"]), "judged_campaigns")
+        return judge_campaigns(self.staging["stg_campaigns"])
 
     @cached_property
     def dim_user(self) -> DataFrame:
-        return self._keep(build_dim_user(self.judged_users), "dim_user")
+        dim = build_dim_user(self.judged_users, self.width("stg_users"))
+        return self._keep(dim, "dim_user")
 
     @cached_property
     def dim_course(self) -> DataFrame:
-        return self._keep(build_dim_course(self.judged_courses), "dim_course")
+        dim = build_dim_course(self.judged_courses, self.width("stg_courses"))
+        return self._keep(dim, "dim_course")
 
     @cached_property
     def dim_campaign(self) -> DataFrame:
-        dim = build_dim_campaign(self.judged_campaigns, self.staging["stg_campaign_notes"])
+        dim = build_dim_campaign(
+            self.judged_campaigns, self.staging["stg_campaign_notes"], self.width("stg_campaigns")
+        )
         return self._keep(dim, "dim_campaign")
 
+    def build_dimensions(self) -> None:
+        """Build the three independent dimensions as concurrent Spark jobs."""
+        from concurrent.futures import ThreadPoolExecutor
+
+        with ThreadPoolExecutor(max_workers=3) as pool:
+            list(pool.map(lambda n: getattr(self, n), ["dim_user", "dim_course", "dim_campaign"]))
+
     @cached_property
     def resolved_enrollments(self) -> DataFrame:
+        if self.cut_lineage:
+            self.build_dimensions()
         return resolve_enrollment_keys(
             self.staging["stg_enrollments"], self.dim_user, self.dim_course, self.dim_campaign
         )
 
+    @cached_property
+    def tagged_enrollments(self) -> DataFrame:
+        # Written once: both the lines and their first-per-grain aggregate
+        # read it, and it carries the costly parsing and the three lookups.
+        return self._keep(tag_enrollments(self.resolved_enrollments), "tagged_enrollments")
+
     @cached_property
     def judged_enrollments(self) -> DataFrame:
-        judged = judge_resolved_enrollments(self.resolved_enrollments)
+        judged = judge_resolved_enrollments(None, tagged=self.tagged_enrollments)
         return self._keep(judged, "judged_enrollments")
 
     @cached_property
     def fact_enrollment(self) -> DataFrame:
-        return self._keep(build_fact(self.judged_enrollments), "fact_enrollment")
+        fact = build_fact(self.judged_enrollments, self.width("stg_enrollments"))
+        return self._keep(fact, "fact_enrollment")
+
+    def width(self, table: str) -> int:
+        """Surrogate-key bucket width for lines of one staging table."""
+        return self.widths.get(table, DEFAULT_BUCKET_WIDTH)
 
     @cached_property
     def reject_log(self) -> DataFrame:
@@ -335,7 +384,7 @@ class Warehouse:
             "stg_campaigns": self.judged_campaigns,
             "stg_enrollments": self.judged_enrollments,
         }
-        return build_reject_log(parts, self.rejected_at)
+        return build_reject_log(parts, self.rejected_at, self.width("stg_enrollments"))
 
     def tables(self) -> dict[str, DataFrame]:
         """The five published warehouse tables."""
@@ -423,7 +472,7 @@ def dedup_keep_last_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def dedup_fact_grain_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Otherwise valid enrollment lines with their grain and whether they are kept."""
     wh = warehouse_from(spark, source_dir)
-    df = wh.resolved_enrollments.withColumn("enrolled_date", parse_date("enrolled_on"))
+    df = with_parsed_enrollment(wh.resolved_enrollments)
     candidates = tag_failures(df, enrollment_rules(), REASON).filter(F.col(REASON).isNull())
     flagged = flag_first(candidates, ["user_sk", "course_sk", "campaign_sk", "enrolled_date"], ORDER)
     return flagged.select(

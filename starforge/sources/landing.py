@@ -47,7 +47,20 @@ NOTE_MIN_CELLS = 5
 
 def read_landing(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read one landing table stored as `<source_dir>/<name>.parquet`."""
-    return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
+    return spread(spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrives in fewer tasks than the cluster has cores.
+
+    A small file with one row group is read by one task, which would then
+    run every cleansing expression alone. Large inputs split into many
+    tasks already and are returned unchanged, with no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def stage_sheet(raw: DataFrame, table: str) -> DataFrame:
