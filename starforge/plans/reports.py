@@ -11,11 +11,14 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starforge.plans.warehouse import Warehouse, star_course, warehouse_from
 from starforge.sources.landing import Landing
 
-ZERO_MONEY = F.lit(0).cast("decimal(20,2)")
+
+def zero_money():
+    return F.lit(0).cast("decimal(20,2)")
 
 
 def revenue_by_campaign_report(wh: Warehouse) -> DataFrame:
@@ -93,7 +96,7 @@ def load_counts_report(staging: dict[str, DataFrame], wh: Warehouse) -> DataFram
     return _labelled_counts(parts, "rows")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _one_decimal_percent(values: pd.Series) -> pd.Series:
     # Python's float formatting rounds the exact binary value, ties to even.
     return values.map(lambda v: None if pd.isna(v) else f"{v:.1f}%")
@@ -140,7 +143,7 @@ def campaign_budget_return_report(wh: Warehouse) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.sum("amount").alias("s")
     )
     joined = wh.dim_campaign.join(per_campaign, "campaign_sk", "left")
-    revenue = F.coalesce(F.col("s"), ZERO_MONEY)
+    revenue = F.coalesce(F.col("s"), zero_money())
     return joined.select(
         "campaign_name",
         "budget",
