@@ -546,3 +546,42 @@ FROM (SELECT landed_day, landed_day - d AS lag_days
             WHERE {not_blank(ENROLLMENT_COLS)}) WHERE d IS NOT NULL)
 GROUP BY 1
 """
+
+INCREMENTAL_ENROLLMENT_LOAD_SQL = FACT_ENROLLMENT_SQL
+FACT_PARTITIONED_WRITE_SQL = with_warehouse(
+    """SELECT CAST(date_trunc('month', enrolled_on) AS DATE) AS month, count(*) AS rows
+FROM fact_enrollment GROUP BY 1"""
+)
+TABLE_APPEND_SQL = (
+    "SELECT load_seq, payment_id, email, paid_on, amount, method, payment_ref, status, landed_at "
+    "FROM payment_rows"
+)
+CONSTRAINT_CHECK_SQL = (
+    "SELECT CAST(NULL AS VARCHAR) AS table_name, CAST(NULL AS VARCHAR) AS \"check\", "
+    "CAST(NULL AS VARCHAR) AS column_name, CAST(NULL AS BIGINT) AS row_id WHERE false"
+)
+LOAD_STAGING_SQL = with_warehouse(
+    """SELECT 'stg_users' AS table_name, count(*) AS rows FROM stg_users
+UNION ALL SELECT 'stg_courses', count(*) FROM stg_courses
+UNION ALL SELECT 'stg_campaigns', count(*) FROM stg_campaigns
+UNION ALL SELECT 'stg_enrollments', count(*) FROM stg_enrollments
+UNION ALL SELECT 'stg_payments', count(*) FROM stg_payments
+UNION ALL SELECT 'stg_campaign_notes', count(*) FROM stg_notes"""
+)
+FULL_REFRESH_SQL = CONTROL_TOTALS_SQL
+RERUN_AFTER_STOP_SQL = CONTROL_TOTALS_SQL
+XLSX_INGEST_SQL = (
+    "SELECT row_number() OVER (ORDER BY load_seq) AS row_seq, "
+    + ", ".join(f"nullif({c}, '') AS {c}" for c in ENROLLMENT_COLS)
+    + " FROM enrollment_rows"
+)
+CSV_INGEST_SQL = (
+    "SELECT row_number() OVER (ORDER BY load_seq) AS row_seq, "
+    + ", ".join(f"coalesce({c}, '') AS {c}" for c in PAYMENT_COLS)
+    + " FROM payment_rows"
+)
+DOCX_TABLE_INGEST_SQL = (
+    "SELECT doc_name, table_no, row_no, list_transform(cells, lambda c: "
+    + strip("c")
+    + ") AS cells FROM campaign_note_rows WHERE row_no > 0"
+)

@@ -96,12 +96,14 @@ def load_counts_report(staging: dict[str, DataFrame], wh: Warehouse) -> DataFram
     return _labelled_counts(parts, "rows")
 
 
-@F.pandas_udf(T.StringType())
-def _one_decimal_percent(values: pd.Series) -> pd.Series:
+def _percent_text(values: pd.Series) -> pd.Series:
     # Python's float formatting rounds the exact binary value, ties to even.
     return values.map(lambda v: None if pd.isna(v) else f"{v:.1f}%")
 
 
+_one_decimal_percent = F.pandas_udf(_percent_text, T.StringType())
+
+
 def format_measures_report(course_report: DataFrame) -> DataFrame:
     """Revenue as '$1,234.50' and mean progress as '25.0%'.
 
