@@ -585,3 +585,22 @@ DOCX_TABLE_INGEST_SQL = (
     + strip("c")
     + ") AS cells FROM campaign_note_rows WHERE row_no > 0"
 )
+
+ENROLLMENT_STREAM_FACT_SQL = FACT_ENROLLMENT_SQL
+USER_STREAM_UPSERT_SQL = DIM_USER_SQL
+REJECT_STREAM_COUNTS_SQL = with_warehouse(
+    """SELECT reason_code, count(*) AS rejects, (SELECT count(*) FROM stg_enrollments) AS landed_lines
+FROM judged_enrollments WHERE reason_code IS NOT NULL GROUP BY reason_code"""
+)
+PAYMENT_STREAM_DAILY_TOTALS_SQL = with_warehouse(
+    """SELECT paid_on, count(*) AS deliveries, CAST(sum(amount) AS DECIMAL(20,2)) AS amount
+FROM clean_deliveries WHERE status = 'pagado' AND amount IS NOT NULL AND paid_on IS NOT NULL
+GROUP BY paid_on"""
+)
+LATE_ROW_MONITOR_SQL = f"""
+SELECT landed_day, count(*) AS lines, count(*) FILTER (WHERE d IS NULL) AS unparsable,
+       count(*) FILTER (WHERE d IS NOT NULL AND landed_day - d > 14) AS late
+FROM (SELECT CAST(timezone('UTC', landed_at) AS DATE) AS landed_day, {parse_date('enrolled_on')} AS d
+      FROM enrollment_rows WHERE {not_blank(ENROLLMENT_COLS)})
+GROUP BY landed_day
+"""
