@@ -134,6 +134,38 @@ def full_refresh(
     return control.select("table_name", "total")
 
 
+# Fixed schemas of the eleven warehouse tables.
+TABLE_SCHEMAS = {
+    **{
+        name: ", ".join(["load_seq bigint"] + [f"{c} string" for c in cols])
+        for name, cols in STAGING_COLUMNS.items()
+    },
+    "dim_user": "user_sk bigint, source_id int, name string, email string, city string, "
+    "signup_date date",
+    "dim_course": "course_sk bigint, source_id int, course_name string, category string, "
+    "instructor string, modality string, base_cost decimal(10,2)",
+    "dim_campaign": "campaign_sk bigint, source_id int, campaign_name string, channel string, "
+    "budget decimal(10,2), owner string, objective string, start_date date, end_date date",
+    "fact_enrollment": "enrollment_sk bigint, user_sk bigint, course_sk bigint, campaign_sk bigint, "
+    "source_id int, enrolled_on date, amount decimal(10,2), progress int",
+    "reject_log": "reject_id bigint, source_table string, source_id string, reason_code string, "
+    "reason string, rejected_at timestamp",
+}
+
+
+def warehouse_reset(spark: SparkSession, root: str) -> list[str]:
+    """Publish a run in which all eleven tables exist and are empty.
+
+    The warehouse root is created if missing; earlier runs stay on disk but
+    are no longer the published state.
+    """
+    publisher = RunPublisher(spark, root)
+    for name, schema in TABLE_SCHEMAS.items():
+        publisher.write(name, spark.createDataFrame([], schema))
+    publisher.commit(list(TABLE_SCHEMAS))
+    return list(TABLE_SCHEMAS)
+
+
 def published_control_totals(spark: SparkSession, root: str) -> DataFrame:
     """The load-control report of the last published run."""
     return read_published(spark, root, "control_totals").select("table_name", "total")

@@ -10,6 +10,7 @@ share never gathers in one task and never claims a key.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import reduce
 from functools import cached_property
@@ -98,16 +99,18 @@ def judge_users(stg_users: DataFrame) -> DataFrame:
 
 
 def build_dim_user(judged_users: DataFrame, width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
-    accepted = judged_users.filter(F.col(REASON).isNull())
-    keyed = surrogate_key(accepted, "user_sk", ORDER, width)
-    return keyed.select(
-        "user_sk",
+    # Cleansing runs before numbering, while the rows are still spread over
+    # many tasks; a numbering bucket holds up to `width` rows in one task.
+    accepted = judged_users.filter(F.col(REASON).isNull()).select(
+        ORDER,
         digits_or_null("source_id").alias("source_id"),
         strip_text("name").alias("name"),
         F.col("email_key").alias("email"),
         normalize_city("city").alias("city"),
         date_or_default("signup_date").alias("signup_date"),
     )
+    keyed = surrogate_key(accepted, "user_sk", ORDER, width)
+    return keyed.select(*USER_COLUMNS)
 
 
 # -- courses -------------------------------------------------------------
@@ -121,10 +124,8 @@ def judge_courses(stg_courses: DataFrame) -> DataFrame:
 
 
 def build_dim_course(judged_courses: DataFrame, width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
-    accepted = judged_courses.filter(F.col(REASON).isNull())
-    keyed = surrogate_key(accepted, "course_sk", ORDER, width)
-    return keyed.select(
-        "course_sk",
+    accepted = judged_courses.filter(F.col(REASON).isNull()).select(
+        ORDER,
         digits_or_null("source_id").alias("source_id"),
         F.col("name_key").alias("course_name"),
         title_case("category").alias("category"),
@@ -132,6 +133,8 @@ def build_dim_course(judged_courses: DataFrame, width: int = DEFAULT_BUCKET_WIDT
         normalize_modality("modality").alias("modality"),
         amount_stored("base_cost").alias("base_cost"),
     )
+    keyed = surrogate_key(accepted, "course_sk", ORDER, width)
+    return keyed.select(*COURSE_COLUMNS)
 
 
 # -- campaigns -----------------------------------------------------------
@@ -158,9 +161,8 @@ def build_dim_campaign(
     accepted = judged_campaigns.filter(F.col(REASON).isNull())
     notes = last_note_per_campaign(stg_notes)
     enriched = enrich_with_defaults(accepted, notes, "name_key", NOTE_DEFAULTS, "campaign_name")
-    keyed = surrogate_key(enriched, "campaign_sk", ORDER, width)
-    return keyed.select(
-        "campaign_sk",
+    cleaned = enriched.select(
+        ORDER,
         digits_or_null("source_id").alias("source_id"),
         F.col("name_key").alias("campaign_name"),
         normalize_channel("channel").alias("channel"),
@@ -170,6 +172,8 @@ def build_dim_campaign(
         parse_date("start_date").alias("start_date"),
         parse_date("end_date").alias("end_date"),
     )
+    keyed = surrogate_key(cleaned, "campaign_sk", ORDER, width)
+    return keyed.select(*CAMPAIGN_COLUMNS)
 
 
 # -- enrollments ---------------------------------------------------------
@@ -300,7 +304,7 @@ def run_timestamp() -> Column:
 class Warehouse:
     """Lazily built star schema over one set of staging tables."""
 
-    staging: dict[str, DataFrame]
+    staging: Mapping[str, DataFrame]
     rejected_at: Column = field(default_factory=run_timestamp)
     # Write each intermediate table once and read it back (see materialize).
     cut_lineage: bool = True

@@ -9,6 +9,7 @@ spreadsheet and CSV loaders do. Document note rows keep only data rows
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -59,7 +60,9 @@ def spread(df: DataFrame) -> DataFrame:
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        # Hash on the unique order column: deterministic under retries
+        # without the local sort a round-robin exchange needs.
+        return df.repartition(cores, ORDER) if ORDER in df.columns else df.repartition(cores)
     return df
 
 
@@ -118,5 +121,24 @@ class Landing:
     def stg_campaign_notes(self) -> DataFrame:
         return stage_notes(self.raw("campaign_note_rows"))
 
-    def staging(self) -> dict[str, DataFrame]:
-        return {name: getattr(self, name) for name in STAGING_COLUMNS}
+    def staging(self) -> Mapping[str, DataFrame]:
+        """The six staging tables by name, each built on first use."""
+        return LazyStaging(self)
+
+
+class LazyStaging(Mapping):
+    """A read-only mapping of staging table names to DataFrames built on demand."""
+
+    def __init__(self, landing: Landing):
+        self.landing = landing
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in STAGING_COLUMNS:
+            raise KeyError(name)
+        return getattr(self.landing, name)
+
+    def __iter__(self):
+        return iter(STAGING_COLUMNS)
+
+    def __len__(self) -> int:
+        return len(STAGING_COLUMNS)
