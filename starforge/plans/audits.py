@@ -123,7 +123,7 @@ def unmapped_city_rows(judged_users: DataFrame) -> DataFrame:
 def column_profile(df: DataFrame, table_name: str) -> DataFrame:
     """nulls, blanks, distinct raw values and longest value of every text column."""
     text_cols = [f.name for f in df.schema if isinstance(f.dataType, StringType)]
-    rows = df.agg(F.count(F.lit(1)).alias("rows"))
+    rows = df.count()
     long = df.select(ORDER, *text_cols).unpivot([ORDER], text_cols, "column_name", "value")
     profile = long.groupBy("column_name").agg(
         F.count_if(F.col("value").isNull()).alias("nulls"),
@@ -131,11 +131,9 @@ def column_profile(df: DataFrame, table_name: str) -> DataFrame:
         F.countDistinct("value").alias("distinct_values"),
         F.max(F.length("value")).cast("int").alias("max_length"),
     )
-    # `rows` is a single-row aggregate; joining it on a constant key keeps
-    # the plan a plain equi-join.
-    return profile.withColumn("_k", F.lit(1)).join(rows.withColumn("_k", F.lit(1)), "_k").select(
-        F.lit(table_name).alias("table_name"), "column_name", "rows", "nulls", "blanks",
-        "distinct_values", "max_length",
+    return profile.select(
+        F.lit(table_name).alias("table_name"), "column_name", F.lit(rows).cast("bigint").alias("rows"),
+        "nulls", "blanks", "distinct_values", "max_length",
     )
 
 

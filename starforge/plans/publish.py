@@ -190,8 +190,15 @@ class EnrollmentStore:
     def rejects(self) -> DataFrame:
         return self.spark.read.parquet(self.rejects_path)
 
+    def _write_fact(self, fact: DataFrame, mode: str) -> None:
+        # Partitioned by enrollment month, so a merge reads only the months
+        # its new lines fall in when it checks for repeated grains.
+        fact.select(*FACT_COLUMNS).withColumn("month", F.trunc("enrolled_on", "month")).write.mode(
+            mode
+        ).partitionBy("month").parquet(self.fact_path)
+
     def initialise(self, fact: DataFrame, reject_log: DataFrame) -> None:
-        fact.select(*FACT_COLUMNS).write.mode("errorifexists").parquet(self.fact_path)
+        self._write_fact(fact, "errorifexists")
         reject_log.select(*REJECT_COLUMNS).write.mode("errorifexists").parquet(self.rejects_path)
         self.spark.createDataFrame([], "batch_id string").write.mode("errorifexists").parquet(
             self.batches_path
@@ -225,7 +232,7 @@ class EnrollmentStore:
         new_rejects = surrogate_key(
             rejects_of(judged, "stg_enrollments", stamp), "reject_id", ["_stage", ORDER]
         ).withColumn("reject_id", F.col("reject_id") + F.lit(top_reject["id"] or 0))
-        new_fact.select(*FACT_COLUMNS).write.mode("append").parquet(self.fact_path)
+        self._write_fact(new_fact, "append")
         new_rejects.select(*REJECT_COLUMNS).write.mode("append").parquet(self.rejects_path)
         self.spark.createDataFrame([(batch_id,)], "batch_id string").write.mode("append").parquet(
             self.batches_path

@@ -235,18 +235,28 @@ def judge_resolved_enrollments(
     keys = ["user_sk", "course_sk", "campaign_sk", "enrolled_date"]
     if accepted_before is not None:
         # Grains already in the fact: a line repeating one is a duplicate.
+        # Grains are unique in a fact. When the stored fact is partitioned
+        # by month, joining on the month too lets dynamic partition pruning
+        # read only the months the new lines fall in.
+        month = (
+            F.col("month")
+            if "month" in accepted_before.columns
+            else F.trunc("enrolled_on", "month")
+        )
         seen = accepted_before.select(
             *[F.col(k).alias(f"_s_{k}") for k in keys[:3]],
             F.col("enrolled_on").alias("_s_enrolled_date"),
-        ).distinct()
+            month.alias("_s_month"),
+        )
         cond = reduce(lambda a, b: a & b, [F.col(k) == F.col(f"_s_{k}") for k in keys])
+        cond = cond & (F.trunc("enrolled_date", "month") == F.col("_s_month"))
         tagged = tagged.join(seen, cond & F.col(REASON).isNull(), "left").withColumn(
             REASON,
             F.coalesce(
                 F.col(REASON),
                 F.when(F.col("_s_user_sk").isNotNull(), F.lit("enrollment_duplicate")),
             ),
-        ).drop(*[f"_s_{k}" for k in keys])
+        ).drop(*[f"_s_{k}" for k in keys], "_s_month")
     return mark_duplicates(tagged, keys, ORDER, "enrollment_duplicate", REASON)
 
 

@@ -17,6 +17,8 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
+    # A small batch joined to a large stored table prunes the table's scan.
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
 }
 
 WAREHOUSE_CONF = "starforge.warehouse.dir"

@@ -54,8 +54,11 @@ class BatchFolders:
         self.path = path.rstrip("/")
         self.schema = schema
 
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path}/{BATCH}={batch_id}")
+    def write(self, df: DataFrame, batch_id: int, partition_by: list[str] | None = None) -> None:
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(f"{self.path}/{BATCH}={batch_id}")
 
     def before(self, batch_id: int) -> DataFrame:
         """Rows written by batches earlier than `batch_id`."""
@@ -73,7 +76,7 @@ class BatchFolders:
 
 FACT_SCHEMA = (
     "enrollment_sk bigint, user_sk bigint, course_sk bigint, campaign_sk bigint, source_id int, "
-    "enrolled_on date, amount decimal(10,2), progress int"
+    "enrolled_on date, amount decimal(10,2), progress int, month date"
 )
 REJECT_SCHEMA = (
     "reject_id bigint, source_table string, source_id string, reason_code string, reason string, "
@@ -120,7 +123,12 @@ class EnrollmentStream:
             F.lit(None).cast("bigint").alias("rejects"),
             "lines",
         )
-        self.fact.write(fact.select(*FACT_COLUMNS), batch_id)
+        # Month sub-folders let later batches prune their duplicate check.
+        self.fact.write(
+            fact.select(*FACT_COLUMNS).withColumn("month", F.trunc("enrolled_on", "month")),
+            batch_id,
+            ["month"],
+        )
         self.rejects.write(rejects.select(*REJECT_SCHEMA_COLUMNS), batch_id)
         self.stats.write(
             counts.filter(F.col("reason_code").isNotNull())
