@@ -604,3 +604,18 @@ FROM (SELECT CAST(timezone('UTC', landed_at) AS DATE) AS landed_day, {parse_date
       FROM enrollment_rows WHERE {not_blank(ENROLLMENT_COLS)})
 GROUP BY landed_day
 """
+
+PAYER_IDENTITY_COMPONENTS_SQL = with_warehouse(
+    """, payer_lines AS (
+  SELECT """ + email("email") + """ AS email, nullif(""" + strip("payment_ref") + """, '') AS ref
+  FROM stg_payments),
+nodes AS (SELECT DISTINCT email FROM payer_lines WHERE email <> ''),
+links AS (
+  SELECT DISTINCT a.email AS a, b.email AS b FROM payer_lines a JOIN payer_lines b USING (ref)
+  WHERE a.email <> '' AND b.email <> '' AND a.email <> b.email),
+reach(node, comp) AS (
+  SELECT email, email FROM nodes
+  UNION SELECT l.b, r.comp FROM reach r JOIN links l ON l.a = r.node),
+labelled AS (SELECT node AS email, min(comp) AS component FROM reach GROUP BY node)
+SELECT email, component, count(*) OVER (PARTITION BY component) AS component_size FROM labelled"""
+).replace("WITH ", "WITH RECURSIVE ", 1)
