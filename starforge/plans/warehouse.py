@@ -43,8 +43,6 @@ from starforge.operators.quality import (
     rule_contains,
     rule_is_null,
     rule_numeric,
-    rule_positive,
-    rule_valid_date,
     tag_failures,
 )
 from starforge.sources.landing import Landing
