@@ -8,7 +8,10 @@ keeps the joins small. Windows only run over already-aggregated rows.
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -96,6 +99,11 @@ def load_counts_report(staging: dict[str, DataFrame], wh: Warehouse) -> DataFram
     return _labelled_counts(parts, "rows")
 
 
+# The formatting function runs in Python workers; ship it with the task so a
+# worker needs no copy of this package on its path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def _percent_text(values: pd.Series) -> pd.Series:
     # Python's float formatting rounds the exact binary value, ties to even.
     return values.map(lambda v: None if pd.isna(v) else f"{v:.1f}%")
