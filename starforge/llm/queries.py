@@ -7,12 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm import adaptive_rules, packing, sharding, token_files
+from starforge.llm import adaptive_rules, packing, sharding, simhash, token_files
 from starforge.llm.word_tokens import word_tokenizer
 from starforge.session import checkpoint_root, fresh_folder
 
 SEQUENCE_TOKENS = 4096
 SHARDS = 16
+SHINGLE_WORDS = 4
+FINGERPRINT_BITS = 4
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -51,3 +53,10 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     encoder, _ = _word_tokenizer(spark)
     columns = ["doc_id", "piece", "start", "length", "ids_crc32"]
     return packing.pack_documents(table(spark, folder, "documents"), encoder, SEQUENCE_TOKENS, columns)
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents whose fingerprints of four-word shingles differ in few bits."""
+    groups = simhash.near_duplicate_groups(table(spark, folder, "documents"), SHINGLE_WORDS, FINGERPRINT_BITS)
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"),
+                         F.col("group_id").alias("component_id"))

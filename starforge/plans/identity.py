@@ -2,12 +2,10 @@
 
 Payer identities are the connected components of the graph whose nodes are
 payer e-mails and whose edges join e-mails that used the same payment
-reference. They are found with the alternating large-star / small-star
-algorithm (Kiveris et al., "Connected Components in MapReduce and
-Beyond", 2014): every round is a few grouped aggregates and joins, the edge
-set is written after each round to cut lineage, and no component is ever
-gathered into one task, so the replayed reference that links thousands of
-e-mails is handled like any other.
+reference. Grouped values that are joined back to the rows they come from
+are written as a table first. Both sides of the join are then dealt out anew,
+and adaptive execution can split the replayed reference and the large component
+that it makes.
 """
 
 from __future__ import annotations
@@ -19,67 +17,26 @@ from pyspark.sql import functions as F
 
 from starforge.functions.cleanse import lower_stripped, normalize_email, strip_text
 from starforge.functions.labels import CITY_ALIASES, city_is_mapped, normalize_city
+from starforge.operators.components import connected_components
 from starforge.operators.materialize import materialize
 from starforge.plans.payments import cleanse_payments
 from starforge.plans.warehouse import REASON, warehouse_from
 from starforge.sources.landing import ORDER, Landing
 
-MAX_ROUNDS = 64
-
-
-def _edge_checksum(edges: DataFrame) -> tuple:
-    row = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-    return tuple(row)
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    smallest = both.groupBy("u").agg(F.min("v").alias("m"))
-    joined = both.join(smallest, "u").withColumn("m", F.least("m", "u"))
-    out = joined.filter(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v"))
-    return out.filter(F.col("u") != F.col("v")).distinct()
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    oriented = edges.select(F.greatest("u", "v").alias("a"), F.least("u", "v").alias("b"))
-    smallest = oriented.groupBy("a").agg(F.min("b").alias("m"))
-    joined = oriented.join(smallest, "a")
-    out = joined.select(F.col("b").alias("u"), F.col("m").alias("v")).unionByName(
-        joined.select(F.col("a").alias("u"), F.col("m").alias("v"))
-    )
-    return out.filter(F.col("u") != F.col("v")).distinct()
-
-
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """(node, component) where component is the smallest node of its component.
-
-    `nodes` has a column `node`; `edges` has columns `u` and `v`.
-    """
-    current = materialize(edges.filter(F.col("u") != F.col("v")).distinct(), "cc_edges")
-    previous = _edge_checksum(current)
-    for _ in range(max_rounds):
-        current = materialize(_small_star(_large_star(current)), "cc_edges")
-        checksum = _edge_checksum(current)
-        if checksum == previous:
-            break
-        previous = checksum
-    else:
-        raise RuntimeError("connected components did not converge")
-    parent = current.groupBy("u").agg(F.min("v").alias("p"))
-    labelled = nodes.join(parent, nodes["node"] == parent["u"], "left")
-    return labelled.select("node", F.least(F.coalesce("p", "node"), F.col("node")).alias("component"))
-
 
 def payer_components(payments: DataFrame) -> DataFrame:
     """E-mails grouped into identities linked by shared payment references."""
     cleaned = payments.filter(F.col("email") != "")
     nodes = cleaned.select(F.col("email").alias("node")).distinct()
-    with_ref = cleaned.filter(F.col("payment_ref").isNotNull()).select("payment_ref", "email").distinct()
+    with_ref = materialize(
+        cleaned.filter(F.col("payment_ref").isNotNull()).select("payment_ref", "email").distinct(),
+        "payer_refs")
     # A star per reference: each e-mail links to the reference's smallest e-mail.
-    centre = with_ref.groupBy("payment_ref").agg(F.min("email").alias("v"))
+    centre = materialize(with_ref.groupBy("payment_ref").agg(F.min("email").alias("v")), "ref_centres")
     edges = with_ref.join(centre, "payment_ref").select(F.col("email").alias("u"), "v")
-    comps = connected_components(nodes, edges)
-    sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    comps = materialize(connected_components(nodes, edges), "payer_components")
+    sizes = materialize(
+        comps.groupBy("component").agg(F.count(F.lit(1)).alias("component_size")), "component_sizes")
     return comps.join(sizes, "component").select(
         F.col("node").alias("email"), "component", "component_size"
     )
