@@ -80,7 +80,8 @@ def read_sources(spark: SparkSession, sources: SourceFiles) -> dict[str, DataFra
     lines = csv_ingest(spark, sources.payments, pay_cols, order=ORDER)
     staging["stg_payments"] = lines.filter(~F.col("line_blank")).select(ORDER, *pay_cols)
     notes = docx_table_ingest(spark, sources.documents).filter(F.size("cells") >= NOTE_MIN_CELLS)
-    keyed = surrogate_key(notes, ORDER, ["doc_name", "table_no", "row_no"])
+    # Landing order: the first table of every document, then the second, and so on.
+    keyed = surrogate_key(notes, ORDER, ["table_no", "doc_name", "row_no"])
     note_cols = STAGING_COLUMNS["stg_campaign_notes"]
     staging["stg_campaign_notes"] = keyed.select(
         ORDER, *[F.element_at("cells", i + 1).alias(c) for i, c in enumerate(note_cols)]
@@ -111,7 +112,8 @@ def full_refresh(
     """Rebuild the whole warehouse from raw files and publish it atomically.
 
     Returns the load-control totals of the published run. Fails, publishing
-    nothing, when any constraint is violated. Each call writes a new run, so
+    nothing, when any constraint is violated; the run then holds all violations
+    as the table `constraint_violations`. Each call writes a new run, so
     a refresh that stopped part-way is recovered by calling it again.
     """
     publisher = publisher or RunPublisher(spark, root)
@@ -119,10 +121,10 @@ def full_refresh(
     staged = {name: spark.read.parquet(publisher.table_path(name)) for name in STAGING_COLUMNS}
     wh = Warehouse(staged)
     star = {name: publisher.write(name, df) for name, df in wh.tables().items()}
-    violations = constraint_violations(star)
-    found = violations.limit(20).collect()
-    if found:
-        raise ValueError(f"constraint violations, nothing published: {found}")
+    violations = publisher.write("constraint_violations", constraint_violations(star))
+    if not violations.isEmpty():
+        path = publisher.table_path("constraint_violations")
+        raise ValueError(f"nothing published, constraint violations are listed in {path}")
     published = SimpleNamespace(**star)
     publisher.write("revenue_by_campaign", reports.revenue_by_campaign_report(published))
     publisher.write("revenue_by_course", reports.revenue_by_course_report(published))
