@@ -14,14 +14,16 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm.texts import text_slices
+from starforge.llm.texts import counted, runs, text_slices
 
 SPACE = "▁"
 WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
@@ -119,10 +121,39 @@ class PieceEncoder:
             return []
         return [i for w in WORDS.findall(SPACE + text.replace(" ", SPACE)) for i in self.word(w)]
 
+    def encode_all(self, texts: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
+        """Ids of all texts, and whether they decode to the same text; each distinct word is encoded once."""
+        marked = pc.match_substring(texts, SPACE).to_numpy(zero_copy_only=False)
+        spaced = pc.binary_join_element_wise("", pc.replace_substring(texts, SPACE, " "), " ")
+        spaced = pc.if_else(pc.equal(texts, ""), "", spaced).cast(pa.large_binary())
+        ends = np.concatenate([[0], np.cumsum(pc.binary_length(spaced).to_numpy(zero_copy_only=False))])
+        flat = np.frombuffer(b"".join(spaced.to_pylist()), np.uint8)
+        blank = flat == ord(" ")
+        start = blank.copy()
+        start[1:] &= ~blank[:-1]
+        start[ends[:-1][np.diff(ends) > 0]] = True  # a text starts a word even after a blank
+        places = np.flatnonzero(start)
+        words = pa.LargeStringArray.from_buffers(
+            len(places), pa.py_buffer(np.append(places, len(flat)).astype(np.int64)), pa.py_buffer(flat))
+        coded = words.dictionary_encode()
+        codes, vocabulary = coded.indices.to_numpy(), coded.dictionary.to_pylist()
+        ids = [self.word(w.replace(" ", SPACE)) for w in vocabulary]
+        same = np.fromiter((self._joined(i) == w for i, w in zip(ids, vocabulary)), bool, len(ids))
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+        every = np.fromiter(chain.from_iterable(ids), np.int32, int(sizes.sum()))
+        bounds = np.searchsorted(places, ends)
+        out = runs(every, (np.cumsum(sizes) - sizes)[codes], sizes[codes])
+        cuts = np.concatenate([[0], np.cumsum(sizes[codes])])[bounds]
+        return (pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(out)),
+                (counted(~same[codes], bounds) == 0) & ~marked)
+
+    def _joined(self, ids: Iterable[int]) -> str:
+        raw = b"".join(bytes([self.values[i]]) if i in self.values else self.pieces[i].encode() for i in ids)
+        return raw.decode(errors="replace").replace(SPACE, " ")
+
     def decode(self, ids: Iterable[int]) -> str:
         """The text of the ids. The sign that marks spaces in the vocabulary comes back as a space."""
-        raw = b"".join(bytes([self.values[i]]) if i in self.values else self.pieces[i].encode() for i in ids)
-        return raw.decode(errors="replace").replace(SPACE, " ")[1:]
+        return self._joined(ids)[1:]
 
 
 def piece_encoder(spark: SparkSession, path: str) -> Callable[[], PieceEncoder]:
@@ -141,11 +172,9 @@ def encode_pieces(docs: DataFrame, encoder: Callable[[], PieceEncoder]) -> DataF
         own = encoder()
         for batch in batches:
             for part in text_slices(batch):
-                texts = [t or "" for t in part.column("text").to_pylist()]
-                ids = [own.encode(t) for t in texts]
+                ids, restored = own.encode_all(pc.fill_null(part.column("text"), ""))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(ids, pa.list_(pa.int32())),
-                     pa.array([own.decode(i) == t for i, t in zip(ids, texts)])], ["doc_id", "ids", "restored"])
+                    [part.column("doc_id"), ids, pa.array(restored)], ["doc_id", "ids", "restored"])
 
     return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(
         encode, "doc_id bigint, ids array<int>, restored boolean")
