@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from starforge.llm.texts import covered, runs, split_words, text_slices, window_names, window_starts
 from starforge.operators.materialize import materialize
 
-# Words whose hash decides where a window goes.
-GRAM = 4
+# Words whose hash decides where a window goes. Few texts share eight words by chance.
+GRAM = 8
 
 # Words in an index; a shard may hold several, each with whole groups of snippets.
 INDEX_WORDS = 1 << 21
@@ -100,8 +100,58 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
+class Anchored:
+    """The words of some texts, in runs of windows that have one anchor."""
+
+    def __init__(self, texts: pa.Array, window: int):
+        self.codes, self.bounds, self.vocabulary = split_words(texts)
+        valid = window_starts(self.bounds, window)
+        self.first = self.ends = self.row = np.zeros(0, np.int64)
+        self.anchors = np.zeros(0, np.int64)
+        if not valid.any():
+            return
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, self.vocabulary.to_pylist()), np.uint64, len(self.vocabulary))
+        words = hashes[self.codes]
+        gram = min(GRAM, window)
+        grams = words[:len(words) - gram + 1].copy()
+        for i in range(1, gram):
+            grams = _mixed(grams) + words[i:len(words) - gram + 1 + i]
+        grams = _mixed(grams)
+        anchors = grams[:len(valid)].copy()
+        for i in range(1, window - gram + 1):
+            np.minimum(anchors, grams[i:i + len(valid)], out=anchors)
+        new = valid.copy()
+        new[1:] &= (anchors[1:] != anchors[:-1]) | ~valid[:-1]
+        self.first = np.flatnonzero(new)
+        self.ends = np.flatnonzero(valid & ~np.append(valid[1:] & ~new[1:], False)) + window
+        self.row = np.searchsorted(self.bounds, self.first, "right") - 1
+        self.anchors = anchors[self.first].view(np.int64)
+
+
+def shared_anchors(docs: DataFrame, window: int) -> DataFrame:
+    """For each document (`_doc`) its anchors that another document has too.
+
+    Only ids and hashes are dealt out here, so texts that repeat nothing cost little.
+    """
+
+    def anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch):
+                found = Anchored(part.column("text"), window)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id").take(pa.array(found.row)), pa.array(found.anchors)], ["doc_id", "anchor"])
+
+    found = docs.select("doc_id", "text").mapInArrow(anchors, "doc_id bigint, anchor bigint")
+    # Written before it is joined, so an anchor that very many documents have can be split.
+    shared = materialize(found.groupBy(F.col("anchor").alias("_anchor")).agg(
+        F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last").select("_anchor"),
+        "shared_anchors")
+    return (found.join(shared, F.col("anchor") == F.col("_anchor"), "left_semi")
+            .groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("anchor").alias("shared")))
+
+
 def snippets(docs: DataFrame, window: int) -> DataFrame:
-    """Runs of windows with one anchor, and the place of their first word in the document.
+    """Runs of windows whose anchor several documents have, and the place of their first word.
 
     `version` tells texts apart that share a doc_id.
     """
@@ -109,35 +159,25 @@ def snippets(docs: DataFrame, window: int) -> DataFrame:
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch):
-                codes, bounds, vocabulary = split_words(part.column("text"))
-                valid = window_starts(bounds, window)
-                if not valid.any():
-                    continue
-                hashes = np.fromiter(map(xxhash.xxh64_intdigest, vocabulary.to_pylist()), np.uint64, len(vocabulary))
-                words = hashes[codes]
-                grams = words[:len(words) - GRAM + 1].copy()
-                for i in range(1, GRAM):
-                    grams = _mixed(grams) + words[i:len(words) - GRAM + 1 + i]
-                grams = _mixed(grams)
-                anchors = grams[:len(valid)].copy()
-                for i in range(1, window - GRAM + 1):
-                    np.minimum(anchors, grams[i:i + len(valid)], out=anchors)
-                new = valid.copy()
-                new[1:] &= (anchors[1:] != anchors[:-1]) | ~valid[:-1]
-                first = np.flatnonzero(new)
-                ends = np.flatnonzero(valid & ~np.append(valid[1:] & ~new[1:], False)) + window
-                row = np.searchsorted(bounds, first, "right") - 1
+                found = Anchored(part.column("text"), window)
+                lists = part.column("shared")
+                owner = pc.list_parent_indices(lists).to_numpy()
+                wanted = pa.table({"row": owner, "anchor": lists.flatten()})
+                have = pa.table({"row": found.row, "anchor": found.anchors, "nth": np.arange(len(found.row))})
+                use = np.sort(have.join(wanted, ["row", "anchor"], join_type="left semi").column("nth").to_numpy())
+                first, sizes = found.first[use], (found.ends - found.first)[use]
                 held = pa.ListArray.from_arrays(
-                    pa.array(np.concatenate([[0], np.cumsum(ends - first)]), pa.int32()),
-                    vocabulary.take(pa.array(runs(codes, first, ends - first))))
-                rows = pa.array(row)
+                    pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()),
+                    found.vocabulary.take(pa.array(runs(found.codes, first, sizes))))
+                rows = pa.array(found.row[use])
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id").take(rows), part.column("version").take(rows),
-                     pa.array(first - bounds[row], pa.int32()), pa.array(anchors[first].view(np.int64)),
+                     pa.array(first - found.bounds[found.row[use]], pa.int32()), pa.array(found.anchors[use]),
                      pc.binary_join(held, " ")], ["doc_id", "version", "at", "anchor", "words"])
 
-    return (docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-            .filter("doc_id is not null").withColumn("version", F.xxhash64("text"))
+    texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).filter("doc_id is not null")
+    return (texts.join(shared_anchors(texts, window), F.col("doc_id") == F.col("_doc"))
+            .select("doc_id", "text", "shared", F.xxhash64("text").alias("version"))
             .mapInArrow(cut, SNIPPETS))
 
 
@@ -203,7 +243,7 @@ def without_repeats(docs: DataFrame, window: int) -> DataFrame:
     space. A null text has no words. Rows without a doc_id are neither
     changed nor compared, and rows that share one count as one document.
     """
-    found = snippets(docs, window)
+    found = materialize(snippets(docs, window), "snippets")
     repeated = materialize(repeated_snippets(found, window), "repeated_snippets").withColumnsRenamed(
         {"anchor": "_anchor", "key": "_key"})
     places = found.select("doc_id", "version", "at", "anchor", F.xxhash64("words").alias("key"))
