@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from starforge.llm.texts import covered, runs, split_words, text_slices, window_names, window_starts
 from starforge.operators.materialize import materialize
 
-# Words whose hash decides where a window goes. Few texts share eight words by chance.
-GRAM = 8
+# Words whose hash decides where a window goes. More of them
+# make more and shorter snippets; few texts share five words by chance.
+GRAM = 5
 
 # Words in an index; a shard may hold several, each with whole groups of snippets.
 INDEX_WORDS = 1 << 21
