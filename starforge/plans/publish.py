@@ -5,12 +5,13 @@ A full refresh writes every table of a run into a new run folder, checks
 constraints, and only then appends the run to the commit log
 (`RunPublisher`), so readers see the previous run until the new one is
 complete and a stopped run can simply be started again. An incremental
-merge appends new fact and reject rows without rewriting old files and
-records each applied batch, so a repeated batch changes nothing.
+merge adds new fact and reject files without rewriting old ones. They count from
+the moment the batch is logged, so a stopped or repeated merge doubles nothing.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from functools import reduce
 from types import SimpleNamespace
@@ -177,38 +178,57 @@ def published_control_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 class EnrollmentStore:
-    """A stored enrollment fact and reject log that grow by appended batches."""
+    """A stored enrollment fact and reject log that grow by appended batches.
+
+    Every attempt to store a batch writes new folders, and a line in the batch log
+    makes them part of the tables. What a stopped attempt left behind is never read, so the
+    batch can simply be merged again. The log also holds the largest keys so far.
+    """
+
+    LOG = "batch_id string, part string, last_enrollment bigint, last_reject bigint"
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.fact_path = f"{self.root}/fact_enrollment"
-        self.rejects_path = f"{self.root}/reject_log"
-        self.batches_path = f"{self.root}/_batches"
+        self.log_path = f"{self.root}/_batches"
+
+    def _batches(self) -> list:
+        """One row for each stored batch."""
+        return self.spark.read.schema(self.LOG).parquet(self.log_path).collect()
+
+    def _read(self, table: str, parts: list[str]) -> DataFrame:
+        schema = TABLE_SCHEMAS[table] + (", month date" if table == "fact_enrollment" else "")
+        path = f"{self.root}/{table}"
+        return self.spark.read.schema(schema).option("basePath", path).parquet(*[f"{path}/part={p}" for p in parts])
 
     def fact(self) -> DataFrame:
-        return self.spark.read.parquet(self.fact_path)
+        return self._read("fact_enrollment", [b["part"] for b in self._batches()])
 
     def rejects(self) -> DataFrame:
-        return self.spark.read.parquet(self.rejects_path)
+        return self._read("reject_log", [b["part"] for b in self._batches()]).select(*REJECT_COLUMNS)
 
-    def _write_fact(self, fact: DataFrame, mode: str) -> None:
+    def _write_fact(self, fact: DataFrame, part: str) -> None:
         # Partitioned by enrollment month, so a merge reads only the months
         # its new lines fall in when it checks for repeated grains.
-        fact.select(*FACT_COLUMNS).withColumn("month", F.trunc("enrolled_on", "month")).write.mode(
-            mode
-        ).partitionBy("month").parquet(self.fact_path)
+        write_fact_by_month(fact.select(*FACT_COLUMNS), f"{self.root}/fact_enrollment/part={part}")
 
-    def initialise(self, fact: DataFrame, reject_log: DataFrame) -> None:
-        self._write_fact(fact, "errorifexists")
-        reject_log.select(*REJECT_COLUMNS).write.mode("errorifexists").parquet(self.rejects_path)
-        self.spark.createDataFrame([], "batch_id string").write.mode("errorifexists").parquet(
-            self.batches_path
-        )
+    def _write_rejects(self, rejects: DataFrame, part: str) -> None:
+        rejects.select(*REJECT_COLUMNS).write.parquet(f"{self.root}/reject_log/part={part}")
 
-    def applied(self, batch_id: str) -> bool:
-        log = self.spark.read.parquet(self.batches_path)
-        return log.filter(F.col("batch_id") == batch_id).limit(1).count() > 0
+    def _log_batch(self, row: tuple, mode: str) -> None:
+        self.spark.createDataFrame([row], self.LOG).coalesce(1).write.mode(mode).parquet(self.log_path)
+
+    def _store(self, fact: DataFrame, rejects: DataFrame, batch_id: str | None, last: tuple[int, int], mode: str) -> None:
+        part = f"p{uuid.uuid4().hex}"
+        self._write_fact(fact, part)
+        self._write_rejects(rejects, part)
+        top_fact = self._read("fact_enrollment", [part]).agg(F.max("enrollment_sk")).first()[0]
+        top_reject = self._read("reject_log", [part]).agg(F.max("reject_id")).first()[0]
+        self._log_batch((batch_id, part, top_fact or last[0], top_reject or last[1]), mode)
+
+    def initialise(self, fact: DataFrame, reject_log: DataFrame) -> None:
+        """Store the first fact and reject log; fails if the store has some already."""
+        self._store(fact, reject_log, None, (0, 0), "errorifexists")
 
     def merge(self, wh: Warehouse, lines: DataFrame, batch_id: str) -> bool:
         """Judge new staged enrollment lines against the stored fact and append.
@@ -217,28 +237,19 @@ class EnrollmentStore:
         fact rows and rejects are numbered after the current maxima. A batch
         already applied is skipped. Returns whether the batch was applied.
         """
-        if self.applied(batch_id):
+        batches = self._batches()
+        if any(b["batch_id"] == batch_id for b in batches):
             return False
-        current = self.fact()
+        last = (max(b["last_enrollment"] for b in batches), max(b["last_reject"] for b in batches))
         resolved = resolve_enrollment_keys(lines, wh.dim_user, wh.dim_course, wh.dim_campaign)
-        # Written once before appending: both new tables read it, and it must
-        # not see the rows this merge is about to add.
-        judged = materialize(judge_resolved_enrollments(resolved, accepted_before=current), "merge")
-        stats = current.agg(F.max("enrollment_sk").alias("sk")).first()
-        top_reject = self.rejects().agg(F.max("reject_id").alias("id")).first()
-        accepted = judged.filter(F.col(REASON).isNull())
-        new_fact = surrogate_key(fact_rows(accepted), "enrollment_sk", ORDER).withColumn(
-            "enrollment_sk", F.col("enrollment_sk") + F.lit(stats["sk"] or 0)
-        )
-        stamp = run_timestamp()
+        # Written once, as both new tables read it.
+        judged = materialize(judge_resolved_enrollments(resolved, accepted_before=self.fact()), "merge")
+        new_fact = surrogate_key(fact_rows(judged.filter(F.col(REASON).isNull())), "enrollment_sk", ORDER)
         new_rejects = surrogate_key(
-            rejects_of(judged, "stg_enrollments", stamp), "reject_id", ["_stage", ORDER]
-        ).withColumn("reject_id", F.col("reject_id") + F.lit(top_reject["id"] or 0))
-        self._write_fact(new_fact, "append")
-        new_rejects.select(*REJECT_COLUMNS).write.mode("append").parquet(self.rejects_path)
-        self.spark.createDataFrame([(batch_id,)], "batch_id string").write.mode("append").parquet(
-            self.batches_path
-        )
+            rejects_of(judged, "stg_enrollments", run_timestamp()), "reject_id", ["_stage", ORDER])
+        self._store(
+            new_fact.withColumn("enrollment_sk", F.col("enrollment_sk") + last[0]),
+            new_rejects.withColumn("reject_id", F.col("reject_id") + last[1]), batch_id, last, "append")
         return True
 
 
@@ -272,9 +283,12 @@ def incremental_enrollment_load(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def write_fact_by_month(fact: DataFrame, path: str) -> None:
-    """Overwrite `path` with the fact partitioned by month of enrolled_on."""
+    """Write the fact to the new folder `path`, partitioned by month of enrolled_on.
+
+    A month with very many rows is spread over several tasks and files.
+    """
     with_month = fact.withColumn("month", F.trunc("enrolled_on", "month"))
-    with_month.repartition("month").write.mode("overwrite").partitionBy("month").parquet(path)
+    with_month.hint("rebalance", "month").write.partitionBy("month").parquet(path)
 
 
 def fact_partitioned_write(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Publishing: reset, atomic runs, incremental merges, partitioned fact, appends."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from agreement import differences, duckdb_over
@@ -39,6 +40,38 @@ def test_library_jobs_agree_with_duckdb(spark, small_dir):
         assert same and only_spark == [] and only_duckdb == [], job.__name__
 
 
+def test_a_stopped_merge_can_be_repeated(spark, small_dir, tmp_path, monkeypatch):
+    from starforge.plans.warehouse import Warehouse
+    from starforge.sources.landing import Landing
+
+    staging = Landing(spark, small_dir).staging()
+    lines = staging["stg_enrollments"]
+    half = lines.agg(F.max("load_seq")).first()[0] // 2
+    early, late = lines.filter(F.col("load_seq") <= half), lines.filter(F.col("load_seq") > half)
+    wh = Warehouse({**staging, "stg_enrollments": early})
+    clean, stopped = (publish.EnrollmentStore(spark, str(tmp_path / n)) for n in ("clean", "stopped"))
+    for store in (clean, stopped):
+        store.initialise(wh.fact_enrollment, wh.reject_log)
+    assert clean.merge(wh, late, "late")
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    for step in ("_write_rejects", "_log_batch"):
+        with monkeypatch.context() as patch:
+            patch.setattr(stopped, step, stop)
+            with pytest.raises(RuntimeError, match="stopped"):
+                stopped.merge(wh, late, "late")
+    assert stopped.merge(wh, late, "late")
+    assert not stopped.merge(wh, late, "late")
+    for table in ("fact", "rejects"):
+        got, want = (getattr(s, table)().drop("rejected_at", "part") for s in (stopped, clean))
+        assert sorted(map(str, got.collect())) == sorted(map(str, want.collect())) != []
+    # Judged in two batches or at once, the same lines are accepted.
+    whole = Warehouse(staging).fact_enrollment
+    assert stopped.fact().select(*whole.columns).exceptAll(whole).isEmpty() and whole.count() == stopped.fact().count()
+
+
 def test_constraint_check_finds_violations(spark):
     tables = {name: spark.createDataFrame([], schema) for name, schema in publish.TABLE_SCHEMAS.items()}
     tables["dim_user"] = spark.createDataFrame(
