@@ -49,6 +49,7 @@ class PieceEncoder:
             raise ValueError("the vocabulary needs all bytes, and no piece may go on after the start of a word")
         self.values = {i: b for b, i in self.bytes.items()}
         self.longest = max(map(len, self.scores))
+        self.beginnings = {p[:n] for p in self.scores for n in range(1, len(p) + 1)}
         self.unknown = min(s for s, _ in self.scores.values()) - 10
         self.chunk = max(chunk, self.longest)
         self.known: dict[str, list[int]] = {}
@@ -58,7 +59,10 @@ class PieceEncoder:
         if word[at] not in self.scores:
             yield 1, self.unknown
         for length in range(1, min(self.longest, len(word) - at) + 1):
-            if found := self.scores.get(word[at:at + length]):
+            piece = word[at:at + length]
+            if piece not in self.beginnings:
+                return
+            if found := self.scores.get(piece):
                 yield length, found[0]
 
     def transfer(self, word: str, start: int) -> np.ndarray:
