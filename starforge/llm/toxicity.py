@@ -43,16 +43,27 @@ TERMS = 5_000
 # Letters of the stems that are learnt beside whole words.
 STEMS = (4, 5, 6)
 
-# One-letter words in a row that are read as one word.
-SPACED = 4
+# Letters of a term from which on it is looked for anywhere among letters that stand apart. A shorter
+# one has to be all of them, as it may be part of a clean word.
+LONG = 5
 
 # Words whose scores a task remembers.
 ROOM = 1_000_000
 
 SIGNS = string.punctuation + string.digits + "¡¿«»“”„’…"
+EDGES = "".join(c for c in SIGNS if c not in MEANT and not c.isdecimal())
 REPEATED = re.compile(r"(.)\1\1")
 
 
+def lone_letter(word: str) -> str:
+    """The one character of `word` between signs at its edges, or nothing if there are more."""
+    if len(word) == 1:
+        return word
+    # A sign that may stand for a letter is one only where no letter is left.
+    inner = word.strip(SIGNS) or word.strip(EDGES)
+    return inner if len(inner) == 1 else ""
+
+
 def terms_of(word: str) -> list[str]:
     """The lower-case word without signs at its edges, and its stems, which end in a star."""
     word = word.lower().strip(SIGNS)
@@ -169,7 +180,8 @@ class Scorer:
     def __init__(self, terms: dict[str, float], restorer: Restorer):
         self.terms = terms
         self.restorer = restorer
-        self.whole = [(t, p) for t, p in terms.items() if len(t) > 4 and t[-1] != "*"]
+        self.whole = [(t, p) for t, p in terms.items() if len(t) >= LONG and t[-1] != "*"]
+        self.short = {t: p for t, p in terms.items() if 1 < len(t) < LONG and t[-1] != "*"}
         self.known: dict[str, float] = {}
 
     def _plain(self, word: str) -> float:
@@ -190,8 +202,12 @@ class Scorer:
 
     def spaced(self, letters: str) -> float:
         """Of a word whose letters stand apart; words beside it may be part of `letters`."""
-        restored = self.restorer.restore(letters)
-        return max((p for t, p in self.whole if t in restored), default=0.0)
+        readings = {letters.lower(), self.restorer.restore(letters)}
+        found = [p for t, p in self.whole if any(t in r for r in readings)]
+        if not letters.isdecimal():
+            # The article "a" may stand before the word.
+            found += [self.short.get(w, 0.0) for r in readings for w in (r, r.removeprefix("a"))]
+        return max(found, default=0.0)
 
     def texts(self, texts: pa.Array) -> np.ndarray:
         codes, bounds, vocabulary = split_words(texts)
@@ -199,18 +215,18 @@ class Scorer:
         scores = np.concatenate([np.fromiter(map(self.word, words), float, len(words))[codes], [0.0]])
         most = np.maximum.reduceat(scores, bounds[:-1]) if len(texts) else np.zeros(0)
         most[np.diff(bounds) == 0] = 0
-        alone = np.concatenate([[False], np.fromiter((len(w) == 1 for w in words), bool, len(words))[codes], [False]])
+        letter = [lone_letter(w) for w in words]
+        alone = np.concatenate([[False], np.fromiter(map(bool, letter), bool, len(words))[codes], [False]])
         edges = np.flatnonzero(alone[1:] != alone[:-1])
         for start, stop in zip(edges[::2], edges[1::2]):
-            if stop - start < SPACED:
+            if stop - start < 2:
                 continue
             text = np.searchsorted(bounds, start, "right") - 1
             while start < stop:  # a run may go on in the next text
                 end = min(stop, bounds[text + 1])
                 for at in range(start, end, 200):  # overlapping pieces
-                    if min(at + 240, end) - at >= SPACED:
-                        letters = "".join(words[c] for c in codes[at:min(at + 240, end)])
-                        most[text] = max(most[text], self.spaced(letters))
+                    letters = "".join(letter[c] for c in codes[at:min(at + 240, end)])
+                    most[text] = max(most[text], self.spaced(letters))
                 start, text = end, text + 1
         return most
 

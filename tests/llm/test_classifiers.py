@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -45,6 +46,30 @@ def test_disguised_insults_are_restored(documents, labels):
     assert toxicity.toxicity_scores(docs.filter("false"), labels, name="found").count() == 0
 
 
+@pytest.fixture
+def scorer():
+    counts = np.zeros((toxicity.CLASSES,) * 3)
+    for word in PLAIN * 50 + ["idiot", "loser", "scum"]:
+        at = [0, 0, *(ord(c) - 96 for c in word), 0]
+        for triple in zip(at, at[1:], at[2:]):
+            counts[triple] += 1
+    return toxicity.Scorer({"idiot": 0.9, "loser": 0.9, "scum": 0.9, "scum*": 0.9}, toxicity.Restorer(counts))
+
+
+def toxic(scorer, texts):
+    """Those of `texts` that score high; a plain text follows each, so runs of letters meet its border."""
+    scores = scorer.texts(pa.array([t for text in texts for t in (text, "river")]))
+    assert not scores[1::2].any()
+    return [t for t, s in zip(texts, scores[::2]) if s >= 0.3]
+
+
+def test_spaced_insults_are_found_whatever_their_length_and_signs(scorer):
+    # Invented texts; the insults are what the operator has to find.
+    insults = ["s c u m", "s c u m.", "old $ c u m!", "you are a s c u m", "l o s e r.", "(l o s e r)", "l, 0, s, e, r"]
+    clean = ["d i s c u m b e r", "s c u", "a b c d", "1. 2. 3. 4.", "5 0 0 3", "a . b", "! ! ! !"]
+    assert toxic(scorer, insults + clean) == insults
+
+
 def test_quality_follows_similar_texts(documents, labels):
     chance = random.Random(2)
 
