@@ -47,12 +47,29 @@ STEMS = (4, 5, 6)
 # one has to be all of them, as it may be part of a clean word.
 LONG = 5
 
+# Characters from which on a token is taken for words run together. It is restored in pieces that
+# start so far apart and share OVERLAP characters, more than a disguised term has.
+JOINED = 200
+OVERLAP = 100
+
+# Cost of a readable piece at most, as a share of what letters drawn by chance cost.
+READABLE = 0.8
+
 # Words whose scores a task remembers.
 ROOM = 1_000_000
 
 SIGNS = string.punctuation + string.digits + "¡¿«»“”„’…"
 EDGES = "".join(c for c in SIGNS if c not in MEANT and not c.isdecimal())
-REPEATED = re.compile(r"(.)\1\1")
+REPEATED = re.compile(r"(.)\1", re.IGNORECASE)
+STRETCHED = re.compile(r"(.)\1{3,}", re.IGNORECASE)
+
+
+def pieces_of(letters: str) -> list[str]:
+    """Overlapping pieces of `letters`, in which no character stands more than three times in a row."""
+    letters = STRETCHED.sub(r"\1\1\1", letters)
+    if len(letters) < JOINED:
+        return [letters]
+    return [letters[at:at + JOINED + OVERLAP] for at in range(0, len(letters) - OVERLAP, JOINED)]
 
 
 def lone_letter(word: str) -> str:
@@ -107,6 +124,12 @@ class Restorer:
         backed = pairs / pairs.sum(1, keepdims=True)
         chance = (counts + 20 * backed) / (counts.sum(2, keepdims=True) + 20)
         self.cost = (-np.log(chance)).tolist()
+        self.noise = -np.log(chance[1:27, 1:27, 1:27]).mean()
+
+    def readable(self, word: str) -> bool:
+        """Whether `word` is clearly likelier in the corpus than letters drawn by chance, as in encoded data."""
+        at = [0, 0, *(ord(c) - 96 if "a" <= c <= "z" else CLASSES - 1 for c in word)]
+        return sum(self.cost[a][b][c] for a, b, c in zip(at, at[1:], at[2:])) < READABLE * self.noise * len(word)
 
     def restore(self, token: str) -> str:
         """The likeliest letters a to z behind `token`; letters outside of them stay as they are."""
@@ -192,22 +215,34 @@ class Scorer:
         if score is None:
             score = self._plain(word)
             inner = word.strip(".,;:?\"")
-            if (not score and len(inner) < 200 and not inner.isdecimal()
-                    and (not inner.isalpha() or REPEATED.search(inner))):
-                score = self._plain(self.restorer.restore(inner))
+            if (not score and not inner.isdecimal()
+                    and (not inner.isalpha() or len(inner) >= JOINED or REPEATED.search(inner))):
+                score = self._restored(inner)
             if len(self.known) >= ROOM:
                 self.known.clear()
             self.known[word] = score
         return score
 
+    def _restored(self, token: str) -> float:
+        pieces = pieces_of(token)
+        restored = [self.restorer.restore(p) for p in pieces]
+        score = self._plain(restored[0])
+        if len(pieces[0]) >= JOINED:
+            score = max(score, *(self._within({p.lower(), r}) for p, r in zip(pieces, restored)
+                                 if self.restorer.readable(r)), 0.0)
+        return score
+
+    def _within(self, readings: set[str]) -> float:
+        return max((p for t, p in self.whole if any(t in r for r in readings)), default=0.0)
+
     def spaced(self, letters: str) -> float:
         """Of a word whose letters stand apart; words beside it may be part of `letters`."""
-        readings = {letters.lower(), self.restorer.restore(letters)}
-        found = [p for t, p in self.whole if any(t in r for r in readings)]
-        if not letters.isdecimal():
+        pieces = [{p.lower(), self.restorer.restore(p)} for p in pieces_of(letters)]
+        score = max(map(self._within, pieces))
+        if len(pieces) == 1 and not letters.isdecimal():
             # The article "a" may stand before the word.
-            found += [self.short.get(w, 0.0) for r in readings for w in (r, r.removeprefix("a"))]
-        return max(found, default=0.0)
+            score = max(score, *(self.short.get(w, 0.0) for r in pieces[0] for w in (r, r.removeprefix("a"))))
+        return score
 
     def texts(self, texts: pa.Array) -> np.ndarray:
         codes, bounds, vocabulary = split_words(texts)
@@ -224,9 +259,7 @@ class Scorer:
             text = np.searchsorted(bounds, start, "right") - 1
             while start < stop:  # a run may go on in the next text
                 end = min(stop, bounds[text + 1])
-                for at in range(start, end, 200):  # overlapping pieces
-                    letters = "".join(letter[c] for c in codes[at:min(at + 240, end)])
-                    most[text] = max(most[text], self.spaced(letters))
+                most[text] = max(most[text], self.spaced("".join(letter[c] for c in codes[start:end])))
                 start, text = end, text + 1
         return most
 

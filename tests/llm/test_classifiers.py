@@ -70,6 +70,16 @@ def test_spaced_insults_are_found_whatever_their_length_and_signs(scorer):
     assert toxic(scorer, insults + clean) == insults
 
 
+def test_doubled_stretched_and_joined_insults_are_found(scorer):
+    # Invented texts; the insults are what the operator has to find.
+    insults = ["iddiot", "lloosseerr", "Sscum", "l" + "o" * 5000 + "ser", "river" * 60 + "idiot" + "river" * 60,
+               "the" * 65 + "l0$er" + "the" * 65, " ".join("l" + "o" * 500 + "ser")]
+    chance = random.Random(4)
+    noise = "".join(chance.choices("abcdefghijklmnopqrstuvwxyz0123456789", k=20_000))
+    clean = ["street", "river" * 100, "o" * 5000, noise + "idiot" + noise]
+    assert toxic(scorer, insults + clean) == insults
+
+
 def test_quality_follows_similar_texts(documents, labels):
     chance = random.Random(2)
 
