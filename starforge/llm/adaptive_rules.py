@@ -24,33 +24,41 @@ from starforge.llm.texts import (
 from starforge.operators.materialize import materialize
 
 SYMBOLS = "[#*$%&|<>]"
-COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines")
 
 # Documents that a source needs for thresholds of its own.
 LEAST_DOCUMENTS = 200
 
-# Widths of the middle half by which a measure may lie outside of it, and the
-# distance that is allowed even where nearly all documents have the same value.
+# Widths of the middle half by which a measure may lie outside of it.
 FENCE = 4.0
 
 
-def _measures() -> dict[str, tuple[Column, float]]:
+def _measures() -> dict[str, tuple[Column, float, float]]:
+    """Each measure with the share of documents whose values are usual in any case, and a distance allowed beyond.
+
+    The share matters where most documents have the same value, so the middle half has no
+    width. Many signs mark poor texts, which may be a tenth of all, but a few repeated lines are common in good ones.
+    """
     words = F.greatest(F.col("n_words"), F.lit(1))
     return {
-        "symbols_per_char": (F.col("n_symbols") / F.greatest(F.col("word_chars"), F.lit(1)), 0.1),
-        "dup_lines_per_word": (F.col("n_dup_lines") / words, 0.1),
-        "repeated_share": (F.col("n_repeat_words") / words, 0.3),
-        "chars_per_word": (F.col("word_chars") / words, 4.0),
+        "symbols_per_char": (F.col("n_symbols") / F.greatest(F.col("word_chars"), F.lit(1)), 0.85, 0.02),
+        "dup_lines_share": (F.col("n_dup_lines") / F.greatest(F.col("n_lines"), F.lit(1)), 0.99, 0.25),
+        "repeated_share": (F.col("n_repeat_words") / words, 0.75, 0.3),
+        "chars_per_word": (F.col("word_chars") / words, 0.75, 4.0),
     }
 
 
+def _base_failed() -> Column:
+    return (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+
+
 def text_counts(docs: DataFrame) -> DataFrame:
     """doc_id, lang, source and the counts that the rules use, for every whole text.
 
     n_words, word_chars (their characters), n_symbols, n_dup_lines (lines with a
-    word that equal an earlier line) and n_repeat_words (words in windows of
-    three that occur twice or more in the text). A null or empty text has
-    zeros.
+    word that equal an earlier line), n_repeat_words (words in windows of
+    three that occur twice or more in the text) and n_lines (lines with a word).
+    A null or empty text has zeros.
     """
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,11 +68,12 @@ def text_counts(docs: DataFrame) -> DataFrame:
                 codes, bounds, vocabulary = split_words(texts)
                 chars = pc.utf8_length(vocabulary).to_numpy(zero_copy_only=False)
                 symbols = pc.count_substring_regex(vocabulary, SYMBOLS).to_numpy(zero_copy_only=False)
+                repeated, lines = _repeated_lines(texts)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(n) for n in ("doc_id", "lang", "source")]
                     + [pa.array(x, pa.int64()) for x in (
                         np.diff(bounds), counted(chars[codes], bounds), counted(symbols[codes], bounds),
-                        _repeated_lines(texts), _repeated_words(codes, bounds))],
+                        repeated, _repeated_words(codes, bounds), lines)],
                     ["doc_id", "lang", "source", *COUNTS])
 
     columns = [F.col("doc_id").cast("bigint"), *[F.col(c).cast("string") for c in ("lang", "source", "text")]]
@@ -72,7 +81,8 @@ def text_counts(docs: DataFrame) -> DataFrame:
         count, "doc_id bigint, lang string, source string, " + ", ".join(f"{c} bigint" for c in COUNTS))
 
 
-def _repeated_lines(texts: pa.Array) -> np.ndarray:
+def _repeated_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """For each text, the lines that equal an earlier one, and all lines with a word."""
     lists = pc.split_pattern(texts, "\n")
     lines = lists.flatten()
     text = pc.list_parent_indices(lists).to_numpy()
@@ -80,8 +90,8 @@ def _repeated_lines(texts: pa.Array) -> np.ndarray:
     text = text[filled.to_numpy(zero_copy_only=False)]
     coded = lines.filter(filled).dictionary_encode()
     distinct = np.unique(text * (len(coded.dictionary) + 1) + coded.indices.to_numpy())
-    return (np.bincount(text, minlength=len(texts))
-            - np.bincount(distinct // (len(coded.dictionary) + 1), minlength=len(texts)))
+    count = np.bincount(text, minlength=len(texts))
+    return count - np.bincount(distinct // (len(coded.dictionary) + 1), minlength=len(texts)), count
 
 
 def _repeated_words(codes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -97,22 +107,26 @@ def _repeated_words(codes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def thresholds(counts: DataFrame) -> DataFrame:
-    """For each language and source the least and greatest allowed value of every measure."""
+    """For each language and source the least and greatest allowed value of every measure.
+
+    Documents that fail the base rule say nothing about what is usual.
+    """
     measures = _measures()
-    sketches = counts.filter("n_words > 0").groupBy("lang", "source").agg(
+    sketches = counts.filter(~_base_failed()).groupBy("lang", "source").agg(
         F.count("*").alias("documents"),
-        *[F.kll_sketch_agg_double(m.cast("double")).alias(n) for n, (m, _) in measures.items()])
+        *[F.kll_sketch_agg_double(m.cast("double")).alias(n) for n, (m, *_) in measures.items()])
     # Sketches are drawn by chance, so they are stored and not made twice.
     sketches = materialize(sketches, "sketches")
     merged = sketches.groupBy(F.col("lang").alias("_lang")).agg(
         *[F.kll_merge_agg_double(n).alias(f"_{n}") for n in measures])
     both = sketches.join(merged, F.col("lang").eqNullSafe(F.col("_lang")))
     limits = []
-    for name, (_, margin) in measures.items():
+    for name, (_, usual, margin) in measures.items():
         own = F.when(F.col("documents") >= LEAST_DOCUMENTS, F.col(name)).otherwise(F.col(f"_{name}"))
-        low, high = (F.kll_sketch_get_quantile_double(own, F.lit(q)) for q in (0.25, 0.75))
-        slack = FENCE * (high - low) + margin
-        limits += [(low - slack).alias(f"{name}_least"), (high + slack).alias(f"{name}_most")]
+        low, high, most = (F.kll_sketch_get_quantile_double(own, F.lit(q)) for q in (0.25, 0.75, usual))
+        fence = FENCE * (high - low)
+        limits += [(low - fence - margin).alias(f"{name}_least"),
+                   (F.greatest(high + fence, most) + margin).alias(f"{name}_most")]
     return both.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"), *limits)
 
 
@@ -124,9 +138,9 @@ def judge(counts: DataFrame) -> DataFrame:
     and source decide about the others. `counts` is read twice.
     """
     limits = thresholds(counts)
-    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    failed = _base_failed()
     usual = F.lit(True)
-    for name, (measure, _) in _measures().items():
+    for name, (measure, *_) in _measures().items():
         usual &= measure.between(F.col(f"{name}_least"), F.col(f"{name}_most"))
     kind = F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source"))
     return counts.join(limits, kind, "left").select(

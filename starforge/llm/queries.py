@@ -49,7 +49,7 @@ def token_file_listing(spark: SparkSession, folder: str) -> DataFrame:
 
 def text_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Judge every document by rules that adapt to its language and source."""
-    return adaptive_rules.judged_documents(table(spark, folder, "documents")).drop("lang", "source")
+    return adaptive_rules.judged_documents(table(spark, folder, "documents")).drop("lang", "source", "n_lines")
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:

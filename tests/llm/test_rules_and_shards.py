@@ -19,7 +19,7 @@ def counts_of(text):
     hit = {i + j for i, w in enumerate(windows) if often[w] > 1 for j in range(3)}
     lines = [x for x in (text or "").split("\n") if WORD.search(x)]
     return (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text or "")),
-            len(lines) - len(set(lines)), len(hit))
+            len(lines) - len(set(lines)), len(hit), len(lines))
 
 
 def test_counts_match_plain_python(documents):
@@ -48,6 +48,23 @@ def test_thresholds_follow_the_source(documents):
     assert judged_documents(docs.filter("false")).count() == 0
 
 
+def test_unusual_signs_and_repeated_lines_are_rejected(documents):
+    chance = random.Random(5)
+
+    def prose(words):
+        return " ".join("".join(chance.choices("abcdefgh", k=5)) for _ in range(words))
+
+    def signs(count):
+        return prose(80) + " #" * count
+
+    # One in twelve texts is full of signs, and one in thirty repeats a line.
+    rows = [(i, signs(35) if i % 12 == 0 else "\n".join([prose(40), "menu", prose(40), prose(9), "menu"])
+             if i % 30 == 1 else prose(80)) for i in range(600)]
+    rows += [(1000, signs(32)), (1001, signs(4)), (1002, prose(300) + "\nmenu" * 60)]
+    kept = {r.doc_id for r in judged_documents(documents(rows)).collect() if r.kept}
+    assert kept == {i for i in range(600) if i % 12} | {1001}
+
+
 def plain_jump(key, shards):
     key, b, j = key % (1 << 64), -1, 0
     while j < shards:
