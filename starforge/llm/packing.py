@@ -25,24 +25,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.llm.numbering import number_within
-from starforge.llm.texts import WordEncoder, text_slices
+from starforge.llm.texts import ENCODED_BYTES, WordEncoder, text_slices
 from starforge.operators.materialize import materialize
 
-PIECES = ("doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, ids binary")
+PIECES = {"doc_id": "bigint", "piece": "int", "start": "bigint", "length": "bigint", "ids_crc32": "bigint",
+          "ids": "binary"}
 
 
-def cut_pieces(docs: DataFrame, encoder: Callable[[], WordEncoder], capacity: int) -> DataFrame:
+def cut_pieces(docs: DataFrame, encoder: Callable[[], WordEncoder], capacity: int,
+               columns: list[str] | None = None) -> DataFrame:
     """The token ids of each text, in pieces of `capacity` tokens and a shorter last one.
 
     Columns: doc_id, piece (from 0), start (the document's tokens before it),
     length, ids_crc32 and ids, both over little-endian unsigned 32-bit integers.
-    A null text counts as empty and gives one piece that holds the end id.
+    A null text counts as empty and gives one piece that holds the end id. Only
+    `columns` leave the tasks, all by default.
     """
+    columns = columns or list(PIECES)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder()
         for batch in batches:
-            for part in text_slices(batch):
+            for part in text_slices(batch, limit=ENCODED_BYTES):
                 ids, bounds = encode.encode(part.column("text"))
                 sizes = np.diff(bounds)
                 pieces = -(-sizes // capacity)
@@ -53,14 +57,15 @@ def cut_pieces(docs: DataFrame, encoder: Callable[[], WordEncoder], capacity: in
                 raw = memoryview(ids.astype("<u4")).cast("B")
                 at = 4 * (bounds[row] + start)
                 held = [raw[a:b] for a, b in zip(at, at + 4 * length)]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id").take(pa.array(row)), pa.array(piece, pa.int32()),
-                     pa.array(start), pa.array(length),
-                     pa.array([zlib.crc32(x) for x in held], pa.int64()),
-                     pa.array(held, pa.binary())],
-                    ["doc_id", "piece", "start", "length", "ids_crc32", "ids"])
+                found = {"doc_id": part.column("doc_id").take(pa.array(row)), "piece": pa.array(piece, pa.int32()),
+                         "start": start, "length": length,
+                         "ids_crc32": pa.array([zlib.crc32(x) for x in held], pa.int64())}
+                if "ids" in columns:
+                    found["ids"] = pa.array(held, pa.binary())
+                yield pa.RecordBatch.from_pydict({c: found[c] for c in columns})
 
-    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(cut, PIECES)
+    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(
+        cut, ", ".join(f"{c} {PIECES[c]}" for c in columns))
 
 
 def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple[dict[int, int], int]]:
@@ -145,5 +150,4 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 def pack_documents(docs: DataFrame, encoder: Callable[[], WordEncoder], capacity: int,
                    columns: list[str] | None = None) -> DataFrame:
     """Cut and pack whole texts; `columns` of the pieces are kept, all by default."""
-    pieces = cut_pieces(docs, encoder, capacity)
-    return pack(materialize(pieces.select(*columns or pieces.columns), "pieces"), capacity)
+    return pack(materialize(cut_pieces(docs, encoder, capacity, columns), "pieces"), capacity)

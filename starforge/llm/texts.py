@@ -9,7 +9,6 @@ slice is handled alone.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +17,9 @@ import pyarrow.compute as pc
 
 SLICE_BYTES = 8 << 20
 
+# For slices whose texts are encoded, which takes more memory for each byte.
+ENCODED_BYTES = 4 << 20
+
 
 class Words(NamedTuple):
     """`codes[bounds[i]:bounds[i + 1]]` are the words of text i, as places in `vocabulary`."""
@@ -62,45 +64,55 @@ def runs(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarra
 class WordEncoder:
     """Ids of whole texts, put together from the ids of their words.
 
-    `encode` turns a list of distinct words into a list of id lists. It must be
-    a tokenizer that ignores the case of A to Z and never joins characters
-    across white space. `end_id` follows every text. The ids of about `room`
-    words are kept from one slice to the next.
+    `encode` gives the ids of distinct words, one after the other, and how many each has.
+    It must be a tokenizer that ignores the case of A to Z and never joins characters
+    across white space. `end_id` follows every text. The words met so far, about `room`
+    at most, are kept with their ids from one slice to the next, both in plain arrays.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], end_id: int,
+    def __init__(self, encode: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]], end_id: int,
                  room: int = 1_000_000):
         self.encode_words = encode
-        self.end_id = end_id
         self.room = room
-        self._forget()
-
-    def _forget(self) -> None:
-        self.places: dict[str, int] = {}
-        self.ids = np.array([self.end_id], np.uint32)
+        self.words = pa.array([], pa.string())
+        self.again = np.zeros(0, bool)
+        self.ids = np.array([end_id], np.uint32)
         self.ends = np.array([0, 1], np.int64)  # place 0 is the end of a text
 
-    def _places_of(self, vocabulary: list[str]) -> np.ndarray:
-        if len(self.places) > self.room:
-            self._forget()
-        new = [word for word in vocabulary if word not in self.places]
-        if new:
-            encoded = self.encode_words(new)
-            sizes = np.fromiter(map(len, encoded), np.int64, len(new))
-            flat = np.fromiter(chain.from_iterable(encoded), np.uint32, int(sizes.sum()))
-            first = len(self.places) + 1
-            self.places.update(zip(new, range(first, first + len(new))))
-            self.ids = np.concatenate([self.ids, flat])
+    def _forget_rare(self) -> None:
+        """Keep only the words that were met again since they came."""
+        sizes = np.diff(self.ends)[1:][self.again]
+        self.ids = np.concatenate([self.ids[:1], runs(self.ids, self.ends[1:-1][self.again], sizes)])
+        self.ends = np.concatenate([[0, 1], 1 + np.cumsum(sizes)])
+        self.words = self.words.filter(pa.array(self.again))
+        self.again = np.zeros(len(self.words), bool)
+
+    def _places_of(self, vocabulary: pa.Array) -> np.ndarray:
+        if len(self.words) > self.room:
+            self._forget_rare()
+        found = pc.index_in(vocabulary, value_set=self.words)
+        places = pc.fill_null(found, -1).to_numpy(zero_copy_only=False).astype(np.int64)
+        missing = places < 0
+        self.again[places[~missing]] = True
+        if missing.any():
+            new = vocabulary.filter(pa.array(missing))
+            places[missing] = np.arange(len(self.words), len(self.words) + len(new))
+            ids, sizes = self.encode_words(new)
+            self.words = pa.concat_arrays([self.words, new])
+            self.again = np.concatenate([self.again, np.zeros(len(new), bool)])
+            self.ids = np.concatenate([self.ids, ids])
             self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
-        return np.fromiter(map(self.places.__getitem__, vocabulary), np.int64, len(vocabulary))
+        return places + 1
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, and the bounds of each text in them."""
+        # What the slice before took goes back to the system, so a task's memory doesn't creep up.
+        pa.default_memory_pool().release_unused()
         # Special tokens such as <|end|> are the one thing whose case matters.
         if not pc.any(pc.match_substring(texts, "<|")).as_py():
             texts = pc.ascii_lower(texts)
         words = split_words(texts)
-        places = self._places_of(words.vocabulary.to_pylist())[words.codes]
+        places = self._places_of(words.vocabulary)[words.codes]
         places = np.insert(places, words.bounds[1:], 0)
         sizes = self.ends[places + 1] - self.ends[places]
         ids = runs(self.ids, self.ends[places], sizes)

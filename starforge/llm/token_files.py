@@ -33,7 +33,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starforge.llm.texts import WordEncoder, text_slices
+from starforge.llm.texts import ENCODED_BYTES, WordEncoder, text_slices
+from starforge.operators.materialize import materialize
 
 # A shard is cut after the slice of documents with which it reaches this many
 # ids. At two bytes an id this is 16 MB, small enough to be handled whole.
@@ -144,14 +145,22 @@ class Shard:
         return (keys_of(rows[:, 0]), rows[:, 3] == 1, rows[:, 1].astype(np.int64),
                 rows[:, 2].astype(np.int64))
 
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Which `keys` are stored, and where their ids start and how many there are.
+
+        Each takes constant time. A key that several rows have gives its first row.
+        """
+        wanted = fingerprints(keys)
+        slot = self.table.slots(wanted)
+        known = slot >= 0
+        known[known] = self.slots[slot[known], 0] == wanted[known]
+        _, starts, lengths = self.slots[slot[known]].astype(np.int64).T
+        return known, starts, lengths
+
     def get(self, key: int) -> np.ndarray | None:
-        """The ids stored for `key`, in constant time; those of its first row if it has several."""
-        wanted = fingerprints(np.array([key]))
-        slot = self.table.slots(wanted)[0]
-        if slot < 0 or self.slots[slot, 0] != wanted[0]:
-            return None
-        start, length = map(int, self.slots[slot, 1:])
-        return self.ids[start:start + length]
+        """The ids stored for `key`, if there are any."""
+        known, starts, lengths = self.find(np.array([key]))
+        return self.ids[starts[0]:starts[0] + lengths[0]] if known[0] else None
 
 
 def write_token_files(docs: DataFrame, path: str, encoder: Callable[[], WordEncoder],
@@ -176,7 +185,7 @@ def write_token_files(docs: DataFrame, path: str, encoder: Callable[[], WordEnco
                 {"shard": [write_shard(keys, keyed, lengths, ids, about)]})
 
         for batch in batches:
-            for part in text_slices(batch):
+            for part in text_slices(batch, limit=ENCODED_BYTES):
                 ids, bounds = encode.encode(part.column("text"))
                 key = part.column("doc_id")
                 held.append((key.fill_null(0).to_numpy(), key.is_valid().to_numpy(False),
@@ -207,18 +216,16 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     ids_crc32, the checksum of its ids as little-endian unsigned 32-bit integers.
     """
 
-    def sizes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for content in batch.column("content"):
-                about = Shard(content.as_buffer()).about
-                yield pa.RecordBatch.from_pydict(
-                    {"task": [about["order"][0]], "part": [about["order"][1]], "ids": [about["ids"]]})
-
     def documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for content in batch.column("content"):
                 shard = Shard(content.as_buffer())
                 keys, keyed, starts, lengths = shard.documents()
+                # Keys of one row are fetched as any reader would, through the hash.
+                once = np.flatnonzero(keyed & ~np.isin(starts, shard.more[:, 1]))
+                known, starts[once], lengths[once] = shard.find(keys[once])
+                if not known.all():
+                    raise ValueError("a stored key is missing from its shard's index")
                 sums = [zlib.crc32(shard.ids[a:a + n].astype("<u4")) for a, n in zip(starts, lengths)]
                 task, part = shard.about["order"]
                 yield pa.RecordBatch.from_pydict({
@@ -226,13 +233,13 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                     "doc_id": pa.array(keys, mask=~keyed), "place": starts, "n_tokens": lengths,
                     "ids_crc32": pa.array(sums, pa.int64())})
 
-    files = _shard_files(spark, path)
+    # Written, as the rows are few bytes each while a shard has many megabytes to read.
+    rows = materialize(_shard_files(spark, path).mapInArrow(
+        documents, "task bigint, part bigint, doc_id bigint, place bigint, n_tokens bigint, ids_crc32 bigint"), "listing")
     # One row for each shard of many megabytes, so one task can add them up.
     order = Window.orderBy("task", "part").rowsBetween(Window.unboundedPreceding, -1)
-    before = files.mapInArrow(sizes, "task bigint, part bigint, ids bigint").select(
+    before = rows.groupBy("task", "part").agg(F.sum("n_tokens").alias("ids")).select(
         "task", "part", F.coalesce(F.sum("ids").over(order), F.lit(0)).alias("before"))
-    rows = files.mapInArrow(
-        documents, "task bigint, part bigint, doc_id bigint, place bigint, n_tokens bigint, ids_crc32 bigint")
     return rows.join(before, ["task", "part"]).select(
         "doc_id", (F.col("before") + F.col("place")).alias("start"), "n_tokens", "ids_crc32")
 
