@@ -171,15 +171,19 @@ def _blocks(turns: DataFrame) -> DataFrame:
         F.lag("first").over(order).isNull().alias("opening"), F.lead("first").over(order).isNull().alias("closing"))
 
 
+def _batch(columns: list[str], rows: list[tuple], known: pa.Schema) -> pa.RecordBatch:
+    """`rows` as a batch, in which conv_id keeps the type that it has in `known`."""
+    types = [known.field(c).type if c == "conv_id" else None for c in columns]
+    return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), types)], columns)
+
+
 def _each(function, columns: list[str]):
-    """A function over Arrow batches that calls `function` with each row and yields what it returns, row by row."""
+    """A function over Arrow batches that calls `function` with each row; what it returns are `columns` of a row."""
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [function(**row) for row in batch.to_pylist()]
-            rows = [r for r in found if r is not None]
-            if rows:
-                yield pa.RecordBatch.from_pydict(dict(zip(columns, map(list, zip(*rows)))))
+            if batch.num_rows:
+                yield _batch(columns, [function(**row) for row in batch.to_pylist()], batch.schema)
 
     return apply
 
@@ -319,9 +323,9 @@ def repair_summaries(turns: DataFrame, conversations: DataFrame) -> DataFrame:
                     now = _Summary(conv_id)
                 now.add(*turn)
             if done:
-                yield pa.RecordBatch.from_pydict(dict(zip(names, map(list, zip(*done)))))
+                yield _batch(names, done, batch.schema)
         if now:
-            yield pa.RecordBatch.from_pydict(dict(zip(names, ([x] for x in now.row()))))
+            yield _batch(names, [now.row()], batch.schema)
 
     lines = F.transform("repaired", lambda r: F.concat(r["role"], F.lit(":"), r["text"]))
     found = (repaired_turns(turns).select("conv_id", "place", "turn", "role", "fault", "edits", lines.alias("lines"))

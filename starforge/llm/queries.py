@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.llm import (
-    adaptive_rules, curve_search, packing, passages, pieces, quality_votes, sharding, simhash,
+    adaptive_rules, curve_search, disclosure, packing, passages, pieces, quality_votes, sharding, simhash,
     token_files, toxicity,
 )
 from starforge.llm.labelled import held_out
@@ -116,3 +116,18 @@ def piece_encoding(spark: SparkSession, folder: str) -> DataFrame:
     encoder = pieces.piece_encoder(spark, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     encoded = pieces.encode_pieces(table(spark, folder, "documents"), encoder)
     return encoded.select("doc_id", F.size("ids").cast("bigint").alias("n_ids"), "ids", "restored")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """List where every document holds personal data or a term that gives some away."""
+    found = disclosure.personal_data(table(spark, folder, "documents").select("doc_id", "text"))
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind):
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    base = F.filter("spans", lambda s: s["kind"] != disclosure.TERM)
+    return found.select("doc_id", *map(count, disclosure.KINDS), F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))
