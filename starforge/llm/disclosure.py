@@ -138,9 +138,6 @@ def revealing_terms(docs: DataFrame, mentions: DataFrame) -> DataFrame:
     together = materialize(_independent(
         pairs.select("entity", "doc", "left", "right", F.explode("terms").alias("term")).groupBy("entity", "term"),
         F.count_distinct("doc").alias("n_both")), "together")
-    schema = "term string, general string"
-    if together.isEmpty():
-        return docs.sparkSession.createDataFrame([], schema)
     counts = materialize(docs.select(F.explode(_terms(F.col("text").cast("string"))).alias("term"))
                          .groupBy("term").agg(F.count(F.lit(1)).alias("n_term")), "term_counts")
     total = docs.count()
@@ -162,8 +159,9 @@ def revealed_spans(docs: DataFrame, terms: DataFrame) -> DataFrame:
     """doc_id, key, kind, start, end, value and general of all places where one of `terms` stands."""
     texts = _identified(docs)
     held = texts.select("doc_id", "key", F.explode(_terms(F.col("text"))).alias("term")).join(terms, "term")
-    by_text = held.distinct().groupBy(F.col("doc_id").alias("_doc"), F.col("key").alias("_key")).agg(
-        F.array_join(F.collect_list("term"), "|").alias("any"))
+    # Written, so that the few texts it names are known before the join, and the others needn't be dealt out.
+    by_text = materialize(held.distinct().groupBy(F.col("doc_id").alias("_doc"), F.col("key").alias("_key")).agg(
+        F.array_join(F.collect_list("term"), "|").alias("any")), "revealed_texts")
     form = F.concat(F.lit(rf"(?iu)(?<!{LETTER})(?:"), F.col("any"), F.lit(rf")(?!{LETTER})"))
     some = texts.join(by_text, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("key") == F.col("_key"))).select(
         "doc_id", "key", "text", form.alias("form"))
@@ -177,16 +175,14 @@ def revealed_spans(docs: DataFrame, terms: DataFrame) -> DataFrame:
 def _listed_spans(docs: DataFrame) -> DataFrame:
     """_doc, _key and `spans` of every text with personal data, ordered by kind and place."""
     base = materialize(entities(docs), "personal_data")
-    terms = revealing_terms(docs, base)
     spans = base.select("doc_id", "key", "kind", "start", "end", "value", F.lit(None).cast("string").alias("general"))
-    if not terms.isEmpty():
-        both = spans.unionByName(revealed_spans(docs, terms))
-        text = Window.partitionBy("doc_id", "key").rowsBetween(Window.unboundedPreceding, 0)
-        named = F.col("kind") != TERM
-        earlier = F.max(F.when(named, F.col("end"))).over(text.orderBy("start", F.col("kind") == TERM))
-        later = F.min(F.when(named, F.col("start"))).over(text.orderBy(F.desc("start"), F.col("kind") == TERM))
-        free = (F.coalesce(earlier, F.lit(0)) <= F.col("start")) & (F.coalesce(later, F.col("end")) >= F.col("end"))
-        spans = both.withColumn("_free", free).filter(named | F.col("_free")).drop("_free")
+    both = spans.unionByName(revealed_spans(docs, revealing_terms(docs, base)))
+    text = Window.partitionBy("doc_id", "key").rowsBetween(Window.unboundedPreceding, 0)
+    named = F.col("kind") != TERM
+    earlier = F.max(F.when(named, F.col("end"))).over(text.orderBy("start", F.col("kind") == TERM))
+    later = F.min(F.when(named, F.col("start"))).over(text.orderBy(F.desc("start"), F.col("kind") == TERM))
+    free = (F.coalesce(earlier, F.lit(0)) <= F.col("start")) & (F.coalesce(later, F.col("end")) >= F.col("end"))
+    spans = both.withColumn("_free", free).filter(named | F.col("_free")).drop("_free")
     order = F.array_position(F.array(*map(F.lit, [*KINDS, TERM])), F.col("kind"))
     return spans.groupBy(F.col("doc_id").alias("_doc"), F.col("key").alias("_key")).agg(
         F.sort_array(F.collect_list(F.struct(order.alias("order"), "start", "end", "kind", "value", "general"))).alias("spans"))
