@@ -17,20 +17,25 @@ from pyspark.sql import functions as F
 # Rows per numbering task at most. At 10^11 rows this gives about three
 # million buckets, whose offsets table is still a small join side.
 DEFAULT_BUCKET_WIDTH = 1 << 15
+
+
 def surrogate_key(
     df: DataFrame,
     name: str,
     order: list[str] | str,
     width: int = DEFAULT_BUCKET_WIDTH,
+    within: tuple[str, ...] = (),
 ) -> DataFrame:
     """Add `name`, the 1-based dense rank of each row by `order`.
 
     `order` lists columns whose combined value is unique per row; the last
-    one must be integral. The result does not depend on partitioning.
+    one must be integral. The result does not depend on partitioning. With
+    `within`, every group of equal values in those columns is numbered from 1,
+    and a group of any size is still numbered by many tasks.
     """
     order = [order] if isinstance(order, str) else list(order)
     lead, last = order[:-1], order[-1]
-    bucket_cols = [*lead, "_bucket"]
+    bucket_cols = [*within, *lead, "_bucket"]
     with_bucket = df.withColumn("_bucket", F.floor(F.col(last) / F.lit(width)))
 
     in_bucket = Window.partitionBy(*bucket_cols).orderBy(*[F.col(c) for c in order])
@@ -43,7 +48,7 @@ def surrogate_key(
     # One row per non-empty bucket: positions are unique, so there are at
     # most (position range / width) buckets per leading value. The join
     # below is not forced to broadcast; the planner checks the real size.
-    running = Window.orderBy(*bucket_cols).rowsBetween(Window.unboundedPreceding, -1)
+    running = Window.partitionBy(*within).orderBy(*lead, "_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
         *bucket_cols, F.coalesce(F.sum("_size").over(running), F.lit(0)).alias("_offset")
     )

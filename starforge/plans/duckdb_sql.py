@@ -619,3 +619,59 @@ reach(node, comp) AS (
 labelled AS (SELECT node AS email, min(comp) AS component FROM reach GROUP BY node)
 SELECT email, component, count(*) OVER (PARTITION BY component) AS component_size FROM labelled"""
 ).replace("WITH ", "WITH RECURSIVE ", 1)
+
+FACT_PAYMENT_SQL = with_warehouse(
+    f""", pay AS (
+  SELECT s.*, u.user_sk, {digits('payment_id')} AS c_id, {parse_date('paid_on')} AS c_paid_on,
+         {signed_amount('amount')} AS c_amount,
+         CASE WHEN c_paid_on IS NULL THEN 'date_invalid' WHEN c_amount IS NULL THEN 'amount_invalid'
+              WHEN u.user_sk IS NULL THEN 'user_unknown' END AS r0
+  FROM stg_payments s LEFT JOIN dim_user u ON u.email = {email('s.email')}),
+judged_payments AS (SELECT *, {_dedup('load_seq', ', '.join(PAYMENT_COLS), 'payment_duplicate')} FROM pay)
+SELECT row_number() OVER (ORDER BY load_seq) AS payment_sk, user_sk, c_id AS payment_id, c_paid_on AS paid_on,
+       c_amount AS amount, nullif(lower({strip('method')}), '') AS method,
+       nullif(lower({strip('status')}), '') AS status, nullif({strip('payment_ref')}, '') AS payment_ref
+FROM judged_payments WHERE reason_code IS NULL"""
+)
+DIM_USER_HISTORY_SQL = f"""
+WITH lines AS (
+  SELECT load_seq, landed_at, {email('email')} AS e, {strip('name')} AS n, {city('city')} AS c,
+         coalesce({parse_date('signup_date')}, DATE '2026-01-01') AS d
+  FROM user_rows WHERE {not_blank(USER_COLS)} AND contains({email('email')}, '@')),
+opened AS (
+  SELECT * FROM lines WINDOW w AS (PARTITION BY e ORDER BY load_seq)
+  QUALIFY row_number() OVER w = 1 OR n IS DISTINCT FROM lag(n) OVER w OR c IS DISTINCT FROM lag(c) OVER w
+          OR d IS DISTINCT FROM lag(d) OVER w)
+SELECT e AS email, row_number() OVER w AS version, n AS name, c AS city, d AS signup_date, landed_at AS valid_from,
+       lead(landed_at) OVER w AS valid_to
+FROM opened WINDOW w AS (PARTITION BY e ORDER BY load_seq)
+"""
+ENROLLMENT_PAYMENT_MATCHING_SQL = with_warehouse(
+    """, wanted AS (
+  SELECT enrollment_sk, email, amount,
+         row_number() OVER (PARTITION BY email, amount ORDER BY enrolled_on, enrollment_sk) AS nth
+  FROM fact_enrollment JOIN dim_user USING (user_sk)),
+offered AS (
+  SELECT load_seq AS payment_seq, email, amount, paid_on,
+         row_number() OVER (PARTITION BY email, amount ORDER BY paid_on NULLS LAST, load_seq) AS nth
+  FROM clean_deliveries WHERE status = 'pagado')
+SELECT enrollment_sk, email, amount, payment_seq, paid_on FROM wanted LEFT JOIN offered USING (email, amount, nth)"""
+)
+COURSE_COMPANIONS_SQL = with_warehouse(
+    """, taken AS (SELECT DISTINCT user_sk, course_name FROM star),
+shared AS (
+  SELECT a.course_name, b.course_name AS companion, count(*) AS shared_users
+  FROM taken a JOIN taken b USING (user_sk) WHERE a.course_name <> b.course_name GROUP BY ALL)
+SELECT course_name, row_number() OVER (PARTITION BY course_name ORDER BY shared_users DESC, companion) AS rank,
+       companion, shared_users
+FROM shared QUALIFY rank <= 5"""
+)
+_EARLY = "landed_at < TIMESTAMPTZ '2026-07-01 00:00:00+00'"
+# Lines whose user was unknown to the first run and that the later dimension accepts.
+ENROLLMENT_REJECT_REPLAY_SQL = with_warehouse(
+    f""", known AS (
+  SELECT DISTINCT {email('email')} AS e FROM user_rows WHERE {_EARLY})
+SELECT load_seq, user_sk, course_sk, campaign_sk, {digits('source_id')} AS source_id, d AS enrolled_on,
+       {amount_stored('amount')} AS amount, coalesce({digits('progress')}, 0) AS progress
+FROM judged_enrollments WHERE reason_code IS NULL AND email_key NOT IN (SELECT e FROM known)"""
+).replace("FROM enrollment_rows WHERE ", f"FROM enrollment_rows WHERE {_EARLY} AND ", 1)

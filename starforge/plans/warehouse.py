@@ -322,19 +322,18 @@ class Warehouse:
     def _keep(self, df: DataFrame, name: str) -> DataFrame:
         return materialize(df, name) if self.cut_lineage else df
 
-    # The dimension judges are cheap next to the enrollment build, so they
-    # stay lazy: the dimension and the reject log each derive them.
+    # Written once, as both the dimension and the reject log read them.
     @cached_property
     def judged_users(self) -> DataFrame:
-        return judge_users(self.staging["stg_users"])
+        return self._keep(judge_users(self.staging["stg_users"]), "judged_users")
 
     @cached_property
     def judged_courses(self) -> DataFrame:
-        return judge_courses(self.staging["stg_courses"])
+        return self._keep(judge_courses(self.staging["stg_courses"]), "judged_courses")
 
     @cached_property
     def judged_campaigns(self) -> DataFrame:
-        return judge_campaigns(self.staging["stg_campaigns"])
+        return self._keep(judge_campaigns(self.staging["stg_campaigns"]), "judged_campaigns")
 
     @cached_property
     def dim_user(self) -> DataFrame:
@@ -417,31 +416,6 @@ def warehouse_from(spark: SparkSession, source_dir: str) -> Warehouse:
 # -- jobs over a landing folder -----------------------------------------
 
 
-def dim_user(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The user dimension: valid, first-per-e-mail users numbered in load order."""
-    return warehouse_from(spark, source_dir).dim_user
-
-
-def dim_course(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The course dimension: first line per exact name with a parsable cost."""
-    return warehouse_from(spark, source_dir).dim_course
-
-
-def dim_campaign(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The campaign dimension, with owner and objective from report notes."""
-    return warehouse_from(spark, source_dir).dim_campaign
-
-
-def fact_enrollment(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The enrollment fact: valid, resolved, grain-unique lines in load order."""
-    return warehouse_from(spark, source_dir).fact_enrollment
-
-
-def reject_log(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every rejected staging line of the four builds, numbered in table order."""
-    return warehouse_from(spark, source_dir).reject_log
-
-
 def audit_stamp_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rejects tagged with staging table, raw id text, message and run time."""
     return warehouse_from(spark, source_dir).reject_log

@@ -81,12 +81,14 @@ class RunPublisher:
         log.coalesce(1).write.mode("append").json(f"{self.root}/_commits")
 
 
-def published_run(spark: SparkSession, root: str) -> str | None:
-    """The id of the last committed run under `root`, or None."""
+def published_run(spark: SparkSession, root: str, table: str | None = None) -> str | None:
+    """The id of the last committed run under `root`, or of the last one that holds `table`; None without any."""
     try:
         log = spark.read.schema("run_id string, committed_at timestamp, tables string").json(
             f"{root.rstrip('/')}/_commits"
         )
+        if table:
+            log = log.filter(F.array_contains(F.split("tables", ","), table))
         last = log.orderBy(F.desc("committed_at"), F.desc("run_id")).select("run_id").first()
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
@@ -96,8 +98,8 @@ def published_run(spark: SparkSession, root: str) -> str | None:
 
 
 def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read table `name` of the published run under `root`."""
-    run = published_run(spark, root)
+    """Read the published table `name` under `root`: the one of the last run that committed it."""
+    run = published_run(spark, root, name)
     if run is None:
-        raise FileNotFoundError(f"nothing published under {root}")
+        raise FileNotFoundError(f"no table {name} published under {root}")
     return spark.read.parquet(f"{root.rstrip('/')}/runs/{run}/{name}")
