@@ -20,6 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starforge.llm.names import whole_row
 from starforge.llm.texts import covered, runs, split_words, text_slices, window_names, window_starts
 from starforge.operators.materialize import materialize
 
@@ -281,10 +282,8 @@ def drop_repeats(docs: DataFrame, window: int) -> DataFrame:
 
     `n_chars`, if there is such a column, follows the text.
     """
-    changed = F.col("passages.n_removed") > 0
-    done = without_repeats(docs, window)
-    done = done.withColumn("text", F.when(changed, F.col("passages.kept")).otherwise(F.col("text")))
+    done = without_repeats(docs.select(whole_row(docs).alias("row"), "doc_id", "text"), window)
+    changed = F.col("row").withField("text", F.col("passages.kept"))
     if "n_chars" in docs.columns:
-        kind = docs.schema["n_chars"].dataType
-        done = done.withColumn("n_chars", F.when(changed, F.length("text").cast(kind)).otherwise(F.col("n_chars")))
-    return done.select(*docs.columns)
+        changed = changed.withField("n_chars", F.length("passages.kept").cast(docs.schema["n_chars"].dataType))
+    return done.select(F.when(F.col("passages.n_removed") > 0, changed).otherwise(F.col("row")).alias("row")).select("row.*")

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.llm.labelled import labelled_texts
+from starforge.llm.names import unused
 from starforge.llm.texts import split_words, text_slices
 
 # Labelled texts that vote, their dimensions, and the neighbours that are asked.
@@ -134,6 +135,7 @@ def quality_scores(docs: DataFrame, learn_from: DataFrame, label: str = "quality
 
     `learn_from` holds doc_id and the label of some of the documents. A null text
     is scored like an empty one. Without any label all scores are 0.5.
+    Repeated rows have equal scores.
     """
     shared = docs.sparkSession.sparkContext.broadcast(learn_space(docs, learn_from, label))
 
@@ -149,5 +151,5 @@ def quality_scores(docs: DataFrame, learn_from: DataFrame, label: str = "quality
 
 def keep_good(docs: DataFrame, learn_from: DataFrame, threshold: float) -> DataFrame:
     """The rows of `docs` that score at least `threshold`, with their columns."""
-    return (quality_scores(docs, learn_from, name="_quality")
-            .filter(F.col("_quality") >= threshold).drop("_quality"))
+    name = unused("quality", docs)
+    return quality_scores(docs, learn_from, name=name).filter(F.col(name) >= threshold).drop(name)

@@ -29,6 +29,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starforge.llm.names import whole_row
 from starforge.operators.components import component_roots
 from starforge.operators.materialize import materialize
 
@@ -66,7 +67,7 @@ def fingerprint(text: bytes, shingle: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
-    """doc_id and the fingerprint, a bigint with the same 64 bits, of every whole text.
+    """doc_id, a hash of the text as `version`, and the fingerprint, a bigint with the same 64 bits, of every whole text.
 
     A null text has no words.
     """
@@ -76,10 +77,12 @@ def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
             texts = pc.fill_null(batch.column("text"), "").cast(pa.binary())
             prints = np.fromiter((fingerprint(t.as_py(), shingle) for t in texts), np.uint64, len(texts))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(prints.view(np.int64))], ["doc_id", "print"])
+                [batch.column("doc_id"), batch.column("version"), pa.array(prints.view(np.int64))],
+                ["doc_id", "version", "print"])
 
-    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(
-        compute, "doc_id bigint, print bigint")
+    text = F.col("text").cast("string")
+    return docs.select(F.col("doc_id").cast("bigint"), text.alias("text"), F.xxhash64(text).alias("version")).mapInArrow(
+        compute, "doc_id bigint, version bigint, print bigint")
 
 
 class Ring:
@@ -187,7 +190,7 @@ def near_links(nodes: DataFrame, distance: int, segments: int = SEGMENTS, block:
 
 
 def near_duplicate_groups(docs: DataFrame, shingle: int, distance: int) -> DataFrame:
-    """doc_id, `print` and `group_id`, the smallest doc_id that links of near copies reach.
+    """doc_id, version, `print` and `group_id`, the smallest doc_id that links of near copies reach.
 
     Every row of `docs` is kept. Rows without a doc_id take part, but never name a group.
     """
@@ -199,14 +202,16 @@ def near_duplicate_groups(docs: DataFrame, shingle: int, distance: int) -> DataF
     # Written before they are joined, so a print that very many rows share can be split.
     names = materialize(rooted.groupBy(F.col("root").alias("_root")).agg(F.min("first").alias("group_id")), "names")
     groups = materialize(rooted.join(names, F.col("root") == F.col("_root")).select("_print", "group_id"), "groups")
-    return prints.join(groups, F.col("print") == F.col("_print")).select("doc_id", "print", "group_id")
+    return prints.join(groups, F.col("print") == F.col("_print")).select("doc_id", "version", "print", "group_id")
 
 
 def keep_first_of_each_group(docs: DataFrame, shingle: int, distance: int) -> DataFrame:
     """The rows of `docs` with the smallest doc_id of their group, with all their columns.
 
-    Rows without a doc_id can't be told apart, so they all stay.
+    Rows without a doc_id can't be told apart, so they all stay. Where an id repeats, each text is judged on its own.
     """
     groups = near_duplicate_groups(docs, shingle, distance)
-    dropped = groups.filter("doc_id <> group_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti")
+    dropped = groups.filter("doc_id <> group_id").select(F.col("doc_id").alias("id"), F.col("version").alias("of"))
+    held = docs.select(whole_row(docs).alias("row")).withColumn("text", F.xxhash64(F.col("row.text").cast("string")))
+    same = (F.col("row.doc_id").cast("bigint") == F.col("id")) & (F.col("text") == F.col("of"))
+    return held.join(dropped, same, "left_anti").select("row.*")

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.llm.labelled import labelled_texts
+from starforge.llm.names import unused
 from starforge.llm.texts import split_words, text_slices
 from starforge.operators.materialize import materialize
 
@@ -36,19 +37,18 @@ FILLERS = ".-_*~'`,/\\:;#^=​"
 # Classes of characters in the model: 0 a word's edge, 1 to 26 the letters a to z, 27 others.
 CLASSES = 28
 
-# Labelled texts to learn from, and words and stems to keep, at most.
+# Labelled texts to learn from at most.
 SAMPLE = 10_000
-TERMS = 5_000
 
 # Letters of the stems that are learnt beside whole words.
 STEMS = (4, 5, 6)
 
-# Letters of a term from which on it is looked for anywhere among letters that stand apart. A shorter
-# one has to be all of them, as it may be part of a clean word.
+# Letters of a term from which on it is looked for anywhere in a word or among letters that stand apart, since
+# words may be run together. A shorter one has to be all of them, as it may be part of a clean word.
 LONG = 5
 
-# Characters from which on a token is taken for words run together. It is restored in pieces that
-# start so far apart and share OVERLAP characters, more than a disguised term has.
+# A long token is restored in pieces that start so far apart and share OVERLAP characters, more than
+# a disguised term has.
 JOINED = 200
 OVERLAP = 100
 
@@ -191,9 +191,9 @@ def learn_terms(docs: DataFrame, labels: DataFrame, label: str = "toxic") -> dic
     # The constant brings the share near the lower end of its 99 % interval.
     share = F.col("toxic") / (F.col("toxic") + F.col("clean") + 6.6)
     first = (_tally(texts).select("term", "toxic", share.alias("share")).filter("share >= 0.4")
-             .orderBy(F.desc("toxic"), "term").limit(TERMS).collect())
+             .collect())  # each in five toxic texts of the sample or more
     known = {r["term"]: r["share"] for r in first}
-    own = _tally(texts, known).filter("toxic > clean + 1").select("term").collect()  # TERMS rows at most
+    own = _tally(texts, known).filter("toxic > clean + 1").select("term").collect()
     return {r["term"]: known[r["term"]] for r in own}
 
 
@@ -215,9 +215,9 @@ class Scorer:
         if score is None:
             score = self._plain(word)
             inner = word.strip(".,;:?\"")
-            if (not score and not inner.isdecimal()
-                    and (not inner.isalpha() or len(inner) >= JOINED or REPEATED.search(inner))):
-                score = self._restored(inner)
+            if not score and not inner.isdecimal():
+                plain = inner.isalpha() and len(inner) < JOINED and not REPEATED.search(inner)
+                score = self._within({inner.lower()}) if plain else self._restored(inner)
             if len(self.known) >= ROOM:
                 self.known.clear()
             self.known[word] = score
@@ -226,11 +226,8 @@ class Scorer:
     def _restored(self, token: str) -> float:
         pieces = pieces_of(token)
         restored = [self.restorer.restore(p) for p in pieces]
-        score = self._plain(restored[0])
-        if len(pieces[0]) >= JOINED:
-            score = max(score, *(self._within({p.lower(), r}) for p, r in zip(pieces, restored)
-                                 if self.restorer.readable(r)), 0.0)
-        return score
+        return max(self._plain(restored[0]), *(
+            self._within({p.lower(), r}) for p, r in zip(pieces, restored) if self.restorer.readable(r)), 0.0)
 
     def _within(self, readings: set[str]) -> float:
         return max((p for t, p in self.whole if any(t in r for r in readings)), default=0.0)
@@ -269,7 +266,7 @@ def toxicity_scores(docs: DataFrame, learn_from: DataFrame, label: str = "toxic"
     """Add a score from 0 (clean) to 1 to every row of `docs`; a null or empty text has 0.
 
     `learn_from` holds doc_id and the label of some of the documents. The character model
-    is made from all of them. The score is the column `name`.
+    is made from all of them. The score is the column `name`. Repeated rows have equal scores.
     """
     context = docs.sparkSession.sparkContext
     model = context.broadcast((learn_terms(docs, learn_from, label), character_counts(docs)))
@@ -288,5 +285,5 @@ def toxicity_scores(docs: DataFrame, learn_from: DataFrame, label: str = "toxic"
 
 def keep_clean(docs: DataFrame, learn_from: DataFrame, threshold: float) -> DataFrame:
     """The rows of `docs` that score below `threshold`, with their columns."""
-    scored = toxicity_scores(docs, learn_from, name="_toxicity")
-    return scored.filter(F.col("_toxicity") < threshold).drop("_toxicity")
+    name = unused("toxicity", docs)
+    return toxicity_scores(docs, learn_from, name=name).filter(F.col(name) < threshold).drop(name)
