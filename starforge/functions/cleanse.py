@@ -141,3 +141,8 @@ def blank_to_null(c: Column | str) -> Column:
     """'' becomes NULL; everything else is kept."""
     col = _col(c)
     return F.when(col != "", col)
+
+
+def utc_date(c: Column | str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(c)) / 86_400).cast("int"))

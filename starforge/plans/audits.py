@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from starforge.functions.cleanse import normalize_email, parse_date, strip_text
+from starforge.functions.cleanse import normalize_email, parse_date, strip_text, utc_date
 from starforge.functions.labels import city_is_mapped
 from starforge.operators.quality import drop_blank_rows
 from starforge.plans.warehouse import REASON, REJECT_SOURCES, Warehouse, warehouse_from
@@ -157,7 +157,7 @@ def late_enrollment_rows(enrollment_rows: DataFrame) -> DataFrame:
     dated = lines.select(
         "landed_at", parse_date("enrolled_on").alias("d")
     ).filter(F.col("d").isNotNull())
-    landed_day = F.to_date("landed_at")
+    landed_day = utc_date("landed_at")
     lag = F.datediff(landed_day, F.col("d"))
     return (
         dated.select(F.trunc(landed_day, "month").alias("landed_month"), lag.alias("lag_days"))

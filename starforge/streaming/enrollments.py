@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from starforge.functions.cleanse import normalize_email, parse_date
+from starforge.functions.cleanse import normalize_email, parse_date, utc_date
 from starforge.operators.keys import surrogate_key
 from starforge.operators.materialize import materialize
 from starforge.operators.quality import Rule, is_blank, mark_duplicates, rule_contains, tag_failures
@@ -222,7 +222,7 @@ def payment_daily_totals(payments: DataFrame) -> DataFrame:
 def late_row_counts(enrollments: DataFrame) -> DataFrame:
     """Per landing day: lines, unparsable dates and lines more than 14 days late."""
     present = enrollments.filter(~is_blank(STAGING_COLUMNS["stg_enrollments"]))
-    day = F.to_date("landed_at")
+    day = utc_date("landed_at")
     d = parse_date("enrolled_on")
     return present.groupBy(day.alias("landed_day")).agg(
         F.count(F.lit(1)).alias("lines"),

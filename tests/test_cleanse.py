@@ -127,3 +127,16 @@ def test_digit_overflow_fails_the_job(spark):
 def test_amount_overflow_fails_the_job(spark):
     with pytest.raises(Exception):
         apply(spark, amount_stored, ["123456789012"])
+
+
+def test_utc_date_ignores_the_time_zone(spark):
+    from starforge.functions.cleanse import utc_date
+
+    late = spark.sql("SELECT timestamp '2026-03-01 23:30:00+00:00' AS at")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("Asia/Tokyo", "America/Mexico_City", "UTC"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            assert str(late.select(utc_date("at")).first()[0]) == "2026-03-01"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
