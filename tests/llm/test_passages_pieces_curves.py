@@ -51,30 +51,37 @@ def model(tokenizer_dir):
         return file.read()
 
 
-def best_score(encoder, word):
-    best = [0.0] + [-np.inf] * len(word)
-    for i in range(len(word)):
-        for length, score in encoder._edges(word, i):
-            best[i + length] = max(best[i + length], best[i] + score)
-    return best[-1]
+ODD_PARTS = ["the", "ing", "a", "aa", "q", "é", "漢", "ation", " ", "  ", "\n", "0", "\U0001f600", "▁"]
 
 
-def test_chunks_give_the_best_split(model):
-    encoder = pieces.PieceEncoder(model, chunk=1)  # as short as the longest piece
+def test_pieces_are_those_of_the_library(model):
+    encoder = pieces.PieceEncoder(model)
     chance = random.Random(5)
-    for length in (17, 40, 333):
-        word = "".join(chance.choices(["the", "ing", "a", "q", "é", "漢", "ation"], k=length))
-        cuts = encoder.cuts(word)
-        assert cuts == sorted(cuts) and (cuts[0], cuts[-1]) == (0, len(word))
-        assert sum(best_score(encoder, word[a:b]) for a, b in zip(cuts, cuts[1:])) == best_score(encoder, word)
+    for _ in range(500):
+        text = "".join(chance.choices(ODD_PARTS, k=chance.randint(0, 60)))
+        assert encoder.encode(text) == encoder.library.encode(text)
 
 
-def test_texts_survive_encoding(spark, documents, tokenizer_dir):
-    texts = ["", None, " ", "One two  three\n\tfour ", "漢字 \U0001f600 é\x00", "ab" * 5000, "word " * 3000]
+def test_matrices_combine_in_any_order(model):
+    encoder = pieces.PieceEncoder(model)
+    text = "▁" + "".join(random.Random(6).choices(["the", "ing", "a", "ation", "▁"], weights=[9, 9, 9, 9, 1], k=60))
+    borders = [0, 20, 41, 77, len(text)]
+    a, b, c, d = (encoder.transfer(text, *ends) for ends in zip(borders, borders[1:]))
+    join = pieces.combined
+    assert join(join(join(a, b), c), d) == join(a, join(b, join(c, d))) == join(join(a, b), join(c, d))
+
+
+def test_texts_in_chunks_have_the_pieces_of_the_library(spark, documents, tokenizer_dir, model):
+    chance = random.Random(7)
+    texts = ["", None, " ", "One two  three\n\tfour ", "漢字 \U0001f600 é\x00", "ab" * 5000, "word " * 3000, "word " * 3000,
+             " " * 700, "a▁b", "a▁b" * 50, *("".join(chance.choices(ODD_PARTS, k=300)) for _ in range(20))]
     encoder = pieces.piece_encoder(spark, os.path.join(tokenizer_dir, "piece_bpe_32k.model"))
-    rows = {r.doc_id: r for r in pieces.encode_pieces(documents(list(enumerate(texts))), encoder).collect()}
-    assert len(rows) == len(texts) and all(r.restored for r in rows.values())
-    assert rows[0].ids == rows[1].ids == []
+    docs = documents([*enumerate(texts), (5, "ab" * 5000), (None, "x" * 200)]).withColumn("name", F.lit(1))
+    found = pieces.encode_pieces(docs, encoder, chunk=40).collect()
+    library = pieces.PieceEncoder(model).library
+    want = [(i, library.encode(t or ""), "▁" not in (t or "")) for i, t in [*enumerate(texts), (5, "ab" * 5000), (None, "x" * 200)]]
+    assert sorted(map(tuple, found), key=str) == sorted(want, key=str)
+    assert pieces.encode_pieces(docs.filter("false"), encoder).count() == 0
 
 
 def test_hilbert_neighbours_touch():
