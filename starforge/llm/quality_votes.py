@@ -1,15 +1,16 @@
 """Text quality by the votes of similar labelled texts.
 
-A text is described by how it is written: the shapes of its words and of pairs of
-neighbouring words, and how often words repeat. A singular value decomposition of a
+A text is described by its words and by how it is written: the shapes of its words and
+of pairs of neighbouring words, and how often words repeat. A singular value decomposition of a
 bounded labelled sample turns these counts into short vectors in which texts of
-one style lie close together. Every document is compared with every labelled
+like content and style lie close together. Every document is compared with every labelled
 vector in blocks, and its nearest neighbours vote, weighted by their cosine.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -30,10 +31,12 @@ NEIGHBOURS = 15
 # Documents compared with all labelled vectors at once.
 BLOCK = 512
 
+# Words are counted in this many hashed groups.
+WORDS = 1024
 SHAPES = 64
 REPEATS = 8
 LENGTHS = 20
-FEATURES = SHAPES + SHAPES * SHAPES + REPEATS + LENGTHS
+FEATURES = WORDS + SHAPES + SHAPES * SHAPES + REPEATS + LENGTHS
 
 
 def _shapes(vocabulary: pa.Array) -> np.ndarray:
@@ -52,13 +55,20 @@ def _shapes(vocabulary: pa.Array) -> np.ndarray:
     return sum(t.to_numpy(zero_copy_only=False).astype(np.int64) << i for i, t in enumerate(traits))
 
 
-def style_counts(texts: pa.Array) -> np.ndarray:
+def _groups(vocabulary: pa.Array) -> np.ndarray:
+    """The hashed group of every word, whatever its case and the signs around it."""
+    bare = pc.utf8_trim(pc.utf8_lower(vocabulary), characters=".,;:!?\"'()")
+    return np.fromiter((crc32(w.encode()) % WORDS for w in bare.to_pylist()), np.int64, len(bare))
+
+
+def text_traits(texts: pa.Array) -> np.ndarray:
     """For every text the weights of its traits; each family of traits has the same weight."""
     codes, bounds, vocabulary = split_words(texts)
     count = len(texts)
     text = np.repeat(np.arange(count), np.diff(bounds))
     words = np.maximum(np.diff(bounds), 1)
     shape = _shapes(vocabulary)[codes] if len(codes) else codes.astype(np.int64)
+    group = _groups(vocabulary)[codes] if len(codes) else codes.astype(np.int64)
 
     def spread(rows: np.ndarray, traits: np.ndarray, size: int) -> np.ndarray:
         counted = np.bincount(rows * size + traits, minlength=count * size).reshape(count, size)
@@ -81,8 +91,8 @@ def style_counts(texts: pa.Array) -> np.ndarray:
     repeats[:, 3], repeats[:, 4] = 1 - different_pairs, different_pairs
     lengths = np.zeros((count, LENGTHS))
     lengths[np.arange(count), np.minimum(np.log2(np.diff(bounds) + 1).astype(int), LENGTHS - 1)] = 0.3
-    return np.hstack([spread(text, shape, SHAPES), spread(text[1:][inside], pairs[inside], SHAPES * SHAPES),
-                      repeats, lengths]).astype(np.float32)
+    return np.hstack([spread(text, group, WORDS), spread(text, shape, SHAPES),
+                      spread(text[1:][inside], pairs[inside], SHAPES * SHAPES), repeats, lengths]).astype(np.float32)
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -94,7 +104,7 @@ def _parts(texts: pd.Series) -> Iterator[np.ndarray]:
     batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string(), from_pandas=True)], ["text"])
     for part in text_slices(batch):
         for start in range(0, part.num_rows, BLOCK):
-            yield style_counts(part.column("text").slice(start, BLOCK))
+            yield text_traits(part.column("text").slice(start, BLOCK))
 
 
 def learn_space(docs: DataFrame, labels: DataFrame, label: str) -> tuple[np.ndarray, ...]:
@@ -105,7 +115,7 @@ def learn_space(docs: DataFrame, labels: DataFrame, label: str) -> tuple[np.ndar
         return pd.Series([row.astype(np.float16).tobytes() for part in _parts(texts) for row in part])
 
     sample = labelled_texts(docs, labels, label, SAMPLE)
-    rows = sample.select("label", traits("text").alias("traits")).toPandas()  # SAMPLE rows of 8 KB at most
+    rows = sample.select("label", traits("text").alias("traits")).toPandas()  # SAMPLE rows of 11 KB at most
     if rows.empty:
         return np.zeros(FEATURES, np.float32), np.zeros((FEATURES, 1), np.float32), np.zeros((0, 1)), np.zeros(0)
     counts = np.frombuffer(b"".join(rows["traits"]), np.float16).reshape(-1, FEATURES).astype(np.float32)
