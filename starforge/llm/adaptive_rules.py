@@ -3,9 +3,9 @@
 Fixed cut-offs fit one kind of text and harm another. Here quantile sketches
 of four measures are kept for each language and source. A document is rejected
 if a measure lies far outside the middle half of the documents of its kind.
-The sketches can be merged, so a source with few documents borrows the
-thresholds of its language, made from the same sketches without another look at
-the data.
+The sketches can be merged, so the thresholds of a whole language come from the same
+sketches without another look at the data. A source leans on those of its language, and the less so
+the more documents it has.
 """
 
 from __future__ import annotations
@@ -26,8 +26,9 @@ from starforge.operators.materialize import materialize
 SYMBOLS = "[#*$%&|<>]"
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines")
 
-# Documents that a source needs for thresholds of its own.
-LEAST_DOCUMENTS = 200
+# With this many documents, a source's own quantiles weigh as much as those of its language.
+# The rank of a quartile that is taken from 50 documents is off by about 6 %.
+EVEN_DOCUMENTS = 50
 
 # Widths of the middle half by which a measure may lie outside of it.
 FENCE = 4.0
@@ -120,10 +121,12 @@ def thresholds(counts: DataFrame) -> DataFrame:
     merged = sketches.groupBy(F.col("lang").alias("_lang")).agg(
         *[F.kll_merge_agg_double(n).alias(f"_{n}") for n in measures])
     both = sketches.join(merged, F.col("lang").eqNullSafe(F.col("_lang")))
+    weight = F.col("documents") / (F.col("documents") + EVEN_DOCUMENTS)
     limits = []
     for name, (_, usual, margin) in measures.items():
-        own = F.when(F.col("documents") >= LEAST_DOCUMENTS, F.col(name)).otherwise(F.col(f"_{name}"))
-        low, high, most = (F.kll_sketch_get_quantile_double(own, F.lit(q)) for q in (0.25, 0.75, usual))
+        own, shared = ([F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75, usual)]
+                       for sketch in (name, f"_{name}"))
+        low, high, most = (weight * a + (1 - weight) * b for a, b in zip(own, shared))
         fence = FENCE * (high - low)
         limits += [(low - fence - margin).alias(f"{name}_least"),
                    (F.greatest(high + fence, most) + margin).alias(f"{name}_most")]
