@@ -13,8 +13,9 @@ combine associatively under maximum and plus into the one way through the whole
 each chunk is then traced on its own between its two known states. Only the zeros of a matrix
 are kept, as pairs of states.
 
-No piece crosses the start of a word, so a text falls apart there by itself, and each
-distinct word is traced once for all texts that a worker reads.
+No piece crosses the start of a word, so a text falls apart there by itself. Whole words
+inside a chunk therefore go to the library, each distinct one once for many texts; what is cut by a
+border is traced.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Callable, Iterable, Iterator
-from itertools import accumulate, chain
+from itertools import accumulate, chain, islice
 from pathlib import Path
 
 import numpy as np
@@ -42,6 +43,9 @@ WORD_START = re.compile(f"(?<!{SPACE}){SPACE}")
 # Characters of a chunk. Longer texts are cut.
 CHUNK = 1 << 18
 
+# Words encoded in one call.
+AT_ONCE = 20_000
+
 # Words, and pairs of pieces, that a worker remembers.
 ROOM = 400_000
 
@@ -83,16 +87,14 @@ class PieceEncoder:
         self.values = {i: b for b, i in self.bytes.items()}
         if len(self.bytes) != 256 or any(re.search(f"[^{SPACE}]{SPACE}", p) for p in self.pieces):
             raise ValueError("the vocabulary needs all bytes, and no piece may go on after the start of a word")
-        self.ids = {self.pieces[i]: i for i in ids if not (
-            self.library.is_byte(i) or self.library.is_control(i) or self.library.is_unknown(i)
-            or self.library.is_unused(i)) and self._split(self.pieces[i]) == [i]}
+        self.ids = {p: i for i, (p, split) in enumerate(zip(self.pieces, self._split_all(self.pieces))) if split == [i]}
         self.longest = max(map(len, self.ids))
         self.known: dict[str, list[int]] = {}
         self.pairs: dict[tuple[int, int], bool] = {}
 
-    def _split(self, text: str) -> list[int]:
-        """The library's ids of a text that doesn't start a document; a line feed merges with nothing."""
-        return self.library.encode("\n" + text.replace(SPACE, " "))[2:]
+    def _split_all(self, texts: list[str]) -> list[list[int]]:
+        """The library's ids of texts that don't start a document; the line feed before each merges with nothing."""
+        return [ids[2:] for ids in self.library.encode(["\n" + t for t in texts], num_threads=1)]
 
     def follows(self, first: int, second: int) -> bool:
         """Whether the second piece can stand after the first."""
@@ -102,7 +104,8 @@ class PieceEncoder:
         if found is None:
             if len(self.pairs) >= ROOM:
                 self.pairs.clear()
-            found = self._split(self.pieces[first] + self.pieces[second]) == [first, second]
+            found = self.library.encode(
+                "\n" + self.pieces[first] + self.pieces[second])[2:] == [first, second]
             self.pairs[first, second] = found
         return found
 
@@ -180,22 +183,29 @@ class PieceEncoder:
         word = WORD_START.search(text, at, end)
         cut = word.start() if word else end
         ids = self.trace(text, at, cut, before)
-        ids.extend(chain.from_iterable(self.word(w) for w in WORDS.findall(text, cut, end)))
+        ids.extend(chain.from_iterable(self.words(WORDS.findall(text, cut, end))))
         return ids, self._joined(ids) == text[at:end].replace(SPACE, " ")
 
-    def word(self, word: str) -> list[int]:
-        ids = self.known.get(word)
-        if ids is None:
-            if len(self.known) >= ROOM:
-                self.known.clear()
-            ids = self.known[word] = self.trace(word, 0, len(word))
-        return ids
+    def words(self, words: list[str]) -> list[list[int]]:
+        """Ids of each of some whole words."""
+        found = [self.known.get(w) for w in words]
+        new = list(dict.fromkeys(w for w, ids in zip(words, found) if ids is None))
+        if not new:
+            return found
+        fresh: dict[str, list[int]] = {}
+        for start in range(0, len(new), AT_ONCE):
+            some = new[start:start + AT_ONCE]
+            fresh.update(zip(some, self._split_all(some)))
+        if len(self.known) + len(fresh) > ROOM:
+            self.known.clear()
+        self.known.update(islice(fresh.items(), ROOM))
+        return [fresh[w] if ids is None else ids for w, ids in zip(words, found)]
 
     def encode(self, text: str) -> list[int]:
         """Ids of a text; an empty text has none."""
         if not text:
             return []
-        return [i for w in WORDS.findall(SPACE + text.replace(" ", SPACE)) for i in self.word(w)]
+        return list(chain.from_iterable(self.words(WORDS.findall(SPACE + text.replace(" ", SPACE)))))
 
     def encode_all(self, texts: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
         """Ids of all texts, and whether they decode to the same text; each distinct word is encoded once."""
@@ -213,7 +223,7 @@ class PieceEncoder:
             len(places), pa.py_buffer(np.append(places, len(flat)).astype(np.int64)), pa.py_buffer(flat))
         coded = words.dictionary_encode()
         codes, vocabulary = coded.indices.to_numpy(), coded.dictionary.to_pylist()
-        ids = [self.word(w.replace(" ", SPACE)) for w in vocabulary]
+        ids = self.words([w.replace(" ", SPACE) for w in vocabulary])
         same = np.fromiter((self._joined(i) == w for i, w in zip(ids, vocabulary)), bool, len(ids))
         sizes = np.fromiter(map(len, ids), np.int64, len(ids))
         every = np.fromiter(chain.from_iterable(ids), np.int32, int(sizes.sum()))

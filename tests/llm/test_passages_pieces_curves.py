@@ -60,6 +60,8 @@ def test_pieces_are_those_of_the_library(model):
     for _ in range(500):
         text = "".join(chance.choices(ODD_PARTS, k=chance.randint(0, 60)))
         assert encoder.encode(text) == encoder.library.encode(text)
+        marked = "▁" + text.replace(" ", "▁")
+        assert not text or encoder.trace(marked, 0, len(marked)) == encoder.library.encode(text)
 
 
 def test_matrices_combine_in_any_order(model):
