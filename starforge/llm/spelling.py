@@ -133,8 +133,9 @@ def near_words(words: DataFrame) -> DataFrame:
            .select("word", "n", F.explode(_keys(F.col("letters"))).alias("key")))
     others = placed.select("word", "n", F.explode("prefix").alias("place")).select(
         F.col("word").alias("other"), F.col("n").alias("other_n"), F.explode(_keys(size)).alias("_key"))
-    # Words that share a key by chance fail here too.
-    met = own.join(others, (F.col("key") == F.col("_key")) & (F.levenshtein("word", "other", 1) == 1))
+    # Words that share a key by chance fail here too. Spark guesses the size of `others` from the stored words,
+    # each of which it holds a dozen times, and would send it whole to every task.
+    met = own.join(others.hint("merge"), (F.col("key") == F.col("_key")) & (F.levenshtein("word", "other", 1) == 1))
     pair = F.struct("word", "n", "other", "other_n")
     swapped = F.struct(F.col("other").alias("word"), F.col("other_n").alias("n"), F.col("word").alias("other"),
                        F.col("n").alias("other_n"))

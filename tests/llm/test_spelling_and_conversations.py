@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from starforge.llm import conversations
+from starforge.llm import conversations, spelling
 from starforge.llm.conversations import repair_summaries, repaired_turns
 from starforge.llm.spelling import common_words, pivots, variant_groups, words_of
 
@@ -115,3 +115,10 @@ def test_odd_turns(spark):
     lines = [r.repaired for r in repaired_turns(turns).filter("conv_id = 1").orderBy("place").collect()]
     assert [tuple(x) for part in lines for x in part] == [("user", "a."), ("assistant", "b.")]
     assert repair_summaries(turns.filter("false"), turns.filter("false")).count() == 0
+
+
+def test_the_keys_of_all_words_are_never_sent_whole_to_every_task(spark, tmp_path):
+    spark.createDataFrame([("planet", 9), ("plannet", 1)], "word string, n bigint").write.parquet(str(tmp_path / "words"))
+    near = spelling.near_words(spark.read.parquet(str(tmp_path / "words")))
+    assert "Broadcast" not in near._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.word, r.other) for r in near.collect()) == [("planet", "plannet"), ("plannet", "planet")]
