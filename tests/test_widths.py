@@ -1,10 +1,12 @@
 """Enrollment lines stay narrow, and are shuffled no more often than needed (made-up rows)."""
 
+import datetime as dt
+
 import pytest
 
 from starforge.operators.keys import surrogate_key
 from starforge.operators.quality import mark_duplicates
-from starforge.plans.warehouse import resolve_enrollment_keys
+from starforge.plans.warehouse import judge_resolved_enrollments, resolve_enrollment_keys
 from starforge.sources.landing import STAGING_COLUMNS
 
 
@@ -50,3 +52,14 @@ def test_first_positions_are_shuffled_once(no_broadcast):
     marked = mark_duplicates(rows, ["name"], "load_seq", "twice", null_keys=False)
     assert exchanges(marked) == 2
     assert [r.reason_code for r in marked.orderBy("load_seq").collect()] == [None, "twice", "bad", None, "bad"]
+
+
+def test_rejected_lines_skip_the_duplicate_check(spark):
+    line = "bigint, user_sk bigint, course_sk bigint, campaign_sk bigint, enrolled_date date, reason_code string"
+    day = dt.date(2026, 1, 1)
+    tagged = spark.createDataFrame(
+        [(1, 1, 1, 1, day, "amount_invalid"), (2, 1, 1, 1, day, None), (3, 1, 1, 1, day, None)], f"load_seq {line}")
+    judged = judge_resolved_enrollments(None, tagged=tagged)
+    assert judged._jdf.queryExecution().optimizedPlan().nodeName() == "Union"
+    assert sorted((r["load_seq"], r["reason_code"]) for r in judged.collect()) == [
+        (1, "amount_invalid"), (2, None), (3, "enrollment_duplicate")]
