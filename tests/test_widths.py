@@ -63,3 +63,21 @@ def test_rejected_lines_skip_the_duplicate_check(spark):
     assert judged._jdf.queryExecution().optimizedPlan().nodeName() == "Union"
     assert sorted((r["load_seq"], r["reason_code"]) for r in judged.collect()) == [
         (1, "amount_invalid"), (2, None), (3, "enrollment_duplicate")]
+
+
+def test_duplicates_are_found_where_users_were_looked_up(no_broadcast):
+    emails = ["eva@x.org", " EVA@x.org", "eva@x.org", None, None, "no@x.org", "eva at x.org"]
+    amounts = ["-", "5", "5", "5", "5", "5", "5"]
+    lines = no_broadcast.createDataFrame(
+        [(i, "7", e, "Yoga", "Sol", "2026-02-03", a, "1") for i, (e, a) in enumerate(zip(emails, amounts))],
+        "load_seq bigint, " + ", ".join(f"{c} string" for c in STAGING_COLUMNS["stg_enrollments"]))
+    resolved = resolve_enrollment_keys(
+        lines, no_broadcast.createDataFrame([(1, "eva@x.org")], "user_sk bigint, email string"),
+        no_broadcast.createDataFrame([(2, "Yoga")], "course_sk bigint, course_name string"),
+        no_broadcast.createDataFrame([(3, "Sol")], "campaign_sk bigint, campaign_name string"))
+    judged = judge_resolved_enrollments(resolved)
+    assert exchanges(judged) == exchanges(resolved)
+    assert "user_key" not in judged.columns
+    assert [(r.reason_code, r.email_key) for r in judged.orderBy("load_seq").collect()] == [
+        ("amount_invalid", None), (None, None), ("enrollment_duplicate", None), ("user_unknown", ""), ("user_unknown", ""),
+        ("user_unknown", "no@x.org"), ("user_unknown", "eva at x.org")]
