@@ -5,6 +5,8 @@ A group may hold a third of all rows, so no step needs a whole group in one task
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +21,9 @@ COMPANIONS = 5
 # Courses of one user that a task sets against as many others.
 BLOCK = 512
 
+# Pairs of courses, counted once for each common user, that a task forms on average.
+TASK_PAIRS = 1_000_000
+
 
 def match_payments(enrollments: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Each enrollment with the delivery that has the same place among those of its email and amount.
@@ -50,21 +55,30 @@ def enrollment_payment_matching(spark: SparkSession, source_dir: str) -> DataFra
 def shared_users(taken: DataFrame, block: int = BLOCK) -> DataFrame:
     """course_sk, other_sk and `shared_users` of all ordered pairs of courses with a common user.
 
-    `taken` has distinct pairs of user_sk and course_sk. The courses of a user are dealt to blocks, and every two
-    blocks meet on their own, so a task forms at most about the square of `block` pairs of one user.
+    `taken` has distinct pairs of user_sk and course_sk. Courses are dealt to parts, and every two parts meet in a
+    task of their own. It gets each user's courses in them as two lists of about `block` courses at most, and counts its
+    pairs where it forms them. So the pairs, whose number grows with the square of a user's courses, are never shuffled.
     """
-    blocks = materialize(taken.groupBy(F.col("user_sk").alias("_user")).agg(
-        F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks")), "user_blocks")
-    dealt = taken.join(blocks, F.col("user_sk") == F.col("_user")).select(
-        "user_sk", "course_sk", F.pmod(F.xxhash64("course_sk"), F.col("blocks")).cast("int").alias("own"),
-        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    left = dealt.select("user_sk", "course_sk", F.col("own").alias("row"), F.col("other").alias("column"))
-    right = dealt.select("user_sk", F.col("course_sk").alias("other_sk"), F.col("other").alias("row"),
-                         F.col("own").alias("column"))
-    met = left.join(right, ["user_sk", "row", "column"]).filter(F.col("course_sk") < F.col("other_sk"))
-    counted = materialize(met.groupBy("course_sk", "other_sk").agg(F.count(F.lit(1)).alias("shared_users")), "pairs")
-    return counted.unionByName(counted.select(
-        F.col("other_sk").alias("course_sk"), F.col("course_sk").alias("other_sk"), "shared_users"))
+    size = F.col("count")
+    most, pairs = taken.groupBy("user_sk").count().agg(F.max(size), F.sum(size * (size - 1) / 2)).first()
+    parts = max(1, math.ceil((most or 0) / block), math.ceil(math.sqrt(2 * (pairs or 0) / TASK_PAIRS)))
+    lists = taken.repartition("user_sk").groupBy(
+        "user_sk", F.pmod(F.xxhash64("course_sk"), F.lit(parts)).cast("int").alias("part")
+    ).agg(F.collect_list("course_sk").alias("courses"))
+    users = lists.groupBy("user_sk").agg(F.collect_list(F.struct("part", "courses")).alias("lists"))
+    left = users.select(F.explode("lists").alias("left"), "lists")
+    met = left.select("left", F.explode(F.filter("lists", lambda x: x["part"] >= F.col("left.part"))).alias("right"))
+    dealt = met.select(
+        F.col("left.part").alias("row"), F.col("right.part").alias("column"),
+        F.col("left.courses").alias("left"), F.col("right.courses").alias("right"),
+    ).repartition(parts * (parts + 1) // 2, "row", "column")
+    formed = dealt.select("row", "column", F.explode("left").alias("one"), "right").select(
+        "row", "column", "one", F.explode("right").alias("two"))
+    once = (F.col("row") < F.col("column")) | (F.col("one") < F.col("two"))
+    counted = formed.filter(once).groupBy("row", "column", "one", "two").agg(F.count(F.lit(1)).alias("shared_users"))
+    both = F.array(*(F.struct(F.col(a).alias("course_sk"), F.col(b).alias("other_sk"))
+                     for a, b in (("one", "two"), ("two", "one"))))
+    return counted.select(F.explode(both).alias("pair"), "shared_users").select("pair.*", "shared_users")
 
 
 def course_companions(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -50,6 +50,12 @@ def test_courses_of_a_user_with_very_many(spark):
     assert {(r.course_sk, r.other_sk): r.shared_users for r in got} == want and len(got) == len(want)
 
 
+def test_pairs_of_courses_are_counted_in_the_task_that_forms_them(spark, capsys):
+    shared_users(spark.createDataFrame([(1, 1), (1, 2), (2, 1)], "user_sk bigint, course_sk bigint")).explain()
+    after_last_shuffle = capsys.readouterr().out.split("Exchange")[0]
+    assert "explode(left" in after_last_shuffle and "explode(right" in after_last_shuffle
+
+
 def test_versions_open_only_when_a_profile_changes(spark):
     at = [dt.datetime(2026, 1, i + 1) for i in range(6)]
     profiles = [("Ana", "A"), ("Ana", "A"), ("Ana", None), ("Ana", None), ("Ana", "A"), ("Eva", "A")]
